@@ -244,3 +244,15 @@ def feed_lag_quantiles(accepted: DataFrame) -> DataFrame:
     return approx_quantiles(accepted, lag.cast("bigint"), "lag_seconds").select(
         "q", F.col("lag_seconds").cast("bigint").alias("lag_seconds")
     )
+
+
+def missing_prices(accepted: DataFrame, prices: DataFrame) -> DataFrame:
+    """Days of accepted blocks without a valid price: first height and block count per day.
+
+    Their blocks are kept out of the ledger. ``prices`` has one row per day.
+    """
+    return (
+        accepted.join(F.broadcast(prices.select("day")), "day", "left_anti")
+        .groupBy("day")
+        .agg(F.min("height").alias("first_height"), F.count(F.lit(1)).alias("blocks"))
+    )

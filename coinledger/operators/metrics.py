@@ -67,18 +67,22 @@ def _flows(day: Column, **values: Column) -> list[Column]:
     return cols
 
 
-def daily_flows(outputs: DataFrame, spends: DataFrame) -> DataFrame:
+def daily_flows(outputs: DataFrame, spends: DataFrame, by_block: bool = False) -> DataFrame:
     """Per-day signed deltas of supply and realized cap, and the day's spent sums.
 
     Additive across ingest batches: flows of two disjoint sets of rows sum to
-    the flows of their union.
+    the flows of their union. With ``by_block`` the flows also keep the
+    ``block_height`` of the row that caused them (the creating or spending
+    block), so stored flows can be superseded from a height upward.
     """
     basis = D.usd(F.col("value_btc"), F.col("cost_basis_usd"))
     age = F.greatest(F.datediff("spent_day", "created_day"), F.lit(0))
+    block = [F.col("block_height")] if by_block else []
     created = outputs.select(
-        *_flows(F.col("created_day"), supply_delta=F.col("value_btc"), realized_delta=basis)
+        *block, *_flows(F.col("created_day"), supply_delta=F.col("value_btc"), realized_delta=basis)
     )
     spent = spends.select(
+        *block,
         *_flows(
             F.col("spent_day"),
             supply_delta=-F.col("value_btc"),
@@ -88,15 +92,17 @@ def daily_flows(outputs: DataFrame, spends: DataFrame) -> DataFrame:
         )
     )
     retired = spends.select(
-        *_flows(F.greatest("spent_day", "created_day"), realized_delta=-basis)
+        *block, *_flows(F.greatest("spent_day", "created_day"), realized_delta=-basis)
     )
-    return sum_flows(created.unionByName(spent).unionByName(retired))
+    keys = ["block_height", "day"] if by_block else ["day"]
+    return sum_flows(created.unionByName(spent).unionByName(retired), keys)
 
 
-def sum_flows(flows: DataFrame) -> DataFrame:
-    """Add flows of the same day."""
-    return flows.groupBy("day").agg(*[F.sum(c).alias(c) for c in FLOW_COLUMNS]).select(
-        "day", *[F.col(c).cast(f.dataType).alias(c) for c, f in
+def sum_flows(flows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Add flows of the same day (or of the same ``keys``)."""
+    keys = keys or ["day"]
+    return flows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in FLOW_COLUMNS]).select(
+        *keys, *[F.col(c).cast(f.dataType).alias(c) for c, f in
                  zip(FLOW_COLUMNS, schemas.DAILY_FLOWS.fields[1:])]
     )
 
