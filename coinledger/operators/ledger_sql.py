@@ -183,3 +183,348 @@ FROM day_sums
 """
 
 DAILY_METRICS_SQL = with_views(DAY_SUMS_SQL + DAILY_METRICS_SELECT)
+
+# ------------------------------------------------------------------ feed
+
+BLOCK_FEED_READ_SQL = with_views("SELECT * FROM fetches")
+
+TRUNCATED_FETCHES_SQL = with_views(
+    "SELECT fetch_id, height, block_hash, n_tx, tx_rows, received_at FROM fetches WHERE NOT complete"
+)
+
+ACCEPTED_BLOCKS_SQL = with_views("SELECT * FROM accepted")
+
+REPEATED_FETCHES_SQL = with_views("""
+SELECT f.fetch_id, f.height, f.block_hash, f.received_at
+FROM fetches f JOIN accepted a ON a.height = f.height
+WHERE f.complete AND f.fetch_id <> a.fetch_id AND f.block_hash = a.block_hash
+""")
+
+REORG_CONFLICTS_SQL = with_views("""
+SELECT f.height, a.block_hash AS stored_hash, f.block_hash AS incoming_hash, f.fetch_id, f.received_at
+FROM fetches f JOIN accepted a ON a.height = f.height
+WHERE f.complete AND f.block_hash <> a.block_hash
+""")
+
+HEIGHT_GAPS_SQL = with_views("""
+, missing AS (
+  SELECT h FROM range(0, (SELECT coalesce(max(height) + 1, 0) FROM accepted)) t(h)
+  WHERE h NOT IN (SELECT height FROM accepted))
+SELECT CAST(min(h) AS INTEGER) AS first_missing, CAST(max(h) AS INTEGER) AS last_missing,
+       CAST(count(*) AS INTEGER) AS missing
+FROM (SELECT h, h - row_number() OVER (ORDER BY h) AS grp FROM missing)
+GROUP BY grp
+""")
+
+LATE_BLOCKS_SQL = with_views("""
+SELECT * FROM (
+  SELECT b.height, b.day, b.received_at,
+         (SELECT max(o.day) FROM accepted o WHERE o.received_at < b.received_at) AS latest_day_before
+  FROM accepted b)
+WHERE latest_day_before > day
+""")
+
+RESUME_CHECK_SQL = with_views("""
+, source AS (
+  SELECT height, block_hash AS source_hash FROM (
+    SELECT *, row_number() OVER (PARTITION BY height ORDER BY received_at DESC, fetch_id DESC) AS rn
+    FROM fetches WHERE complete) WHERE rn = 1)
+SELECT m.parser_name, m.last_processed_height AS height,
+  CASE WHEN m.last_processed_height < 0 THEN NULL ELSE a.block_hash END AS stored_hash,
+  CASE WHEN m.last_processed_height < 0 THEN NULL ELSE s.source_hash END AS source_hash,
+  CASE WHEN m.last_processed_height < 0 THEN 'skipped'
+       WHEN a.block_hash IS NULL THEN 'block_missing'
+       WHEN s.source_hash IS NULL OR s.source_hash <> a.block_hash THEN 'hash_mismatch'
+       ELSE 'ok' END AS status
+FROM run_marks m
+LEFT JOIN accepted a ON a.height = m.last_processed_height
+LEFT JOIN source s ON s.height = m.last_processed_height
+""")
+
+PENDING_BLOCKS_SQL = with_views("""
+, bounds AS (
+  SELECT parser_name, greatest(last_processed_height + 1, 0) AS lo,
+         (SELECT max(height) FROM fetches WHERE complete) AS hi
+  FROM run_marks)
+SELECT parser_name, CAST(lo AS INTEGER) AS lo, CAST(hi AS INTEGER) AS hi,
+       (SELECT count(*) FROM accepted a WHERE a.height BETWEEN b.lo AND b.hi) AS pending
+FROM bounds b
+""")
+
+# ---------------------------------------------------------------- prices
+
+PRICE_QUARANTINE_SQL = """
+SELECT load_id, day, source, loaded_at,
+       CASE WHEN price_usd IS NULL THEN 'null_price' ELSE 'negative_price' END AS reason
+FROM price_loads WHERE price_usd IS NULL OR price_usd < 0
+"""
+
+PRICE_CORRECTIONS_SQL = with_views("""
+SELECT v.day,
+  (SELECT price_usd FROM valid_loads f WHERE f.day = v.day ORDER BY loaded_at, load_id LIMIT 1) AS first_price,
+  (SELECT price_usd FROM prices p WHERE p.day = v.day) AS final_price,
+  count(*) AS valid_loads
+FROM valid_loads v GROUP BY v.day HAVING count(DISTINCT price_usd) >= 2
+""")
+
+PRICE_LOAD_SQL = with_views("SELECT day, price_usd, source FROM prices")
+
+MISSING_PRICES_SQL = with_views("""
+SELECT day, min(height) AS first_height, count(*) AS blocks FROM unpriced_blocks GROUP BY day
+""")
+
+# ---------------------------------------------------------------- ledger
+
+MALFORMED_TRANSACTIONS_SQL = with_views(
+    "SELECT block_height AS height, tx_index, txid, malformed AS reason FROM ctx WHERE malformed IS NOT NULL"
+)
+
+LEDGER_TRANSACTIONS_SQL = with_views("SELECT * FROM transactions")
+
+INPUT_REFS_SQL = with_views("SELECT * FROM input_refs")
+
+RAW_OUTPUTS_SQL = with_views(
+    "SELECT txid, block_height, tx_index, pos, vout, value_btc, script_type, address FROM raw_outputs"
+)
+
+SPENDABLE_OUTPUTS_SQL = with_views("SELECT * FROM outputs")
+
+RESOLVE_SPENDS_SQL = with_views("""
+SELECT spending_txid, vin, block_height, tx_index, spent_txid, spent_vout, spent_at, spent_day,
+       value_btc, created_at, created_day, cost_basis_usd
+FROM spends
+""")
+
+OUTPUT_LIFECYCLE_SQL = with_views("SELECT * FROM lifecycle")
+
+OUTPOINT_LOOKUP_SQL = with_views("""
+SELECT k.spent_txid AS txid, k.spent_vout AS vout, o.txid IS NOT NULL AS found,
+       o.value_btc, o.created_at, o.created_day, o.cost_basis_usd
+FROM (SELECT DISTINCT spent_txid, spent_vout FROM input_refs) k
+LEFT JOIN outputs o ON o.txid = k.spent_txid AND o.vout = k.spent_vout
+""")
+
+VALUED_SPENDS_SQL = with_views(f"""
+SELECT s.spent_txid, s.spent_vout, s.spending_txid, s.vin, s.spent_day, s.value_btc, s.cost_basis_usd,
+       p.price_usd AS spend_price_usd,
+       {dec8(round16to8(units8('s.value_btc') + ' * ' + units8('p.price_usd')), 'DECIMAL(30,8)')}
+         AS realized_value_usd,
+       {dec8(round16to8(units8('s.value_btc') + ' * ' + units8('s.cost_basis_usd')), 'DECIMAL(30,8)')}
+         AS basis_value_usd
+FROM spends s JOIN prices p ON p.day = s.spent_day
+""")
+
+UTXO_SNAPSHOT_SQL = with_views("""
+SELECT txid, vout, value_btc, address, created_day, cost_basis_usd FROM lifecycle
+WHERE created_day <= (SELECT max(day) FROM ledger_blocks)
+  AND NOT coalesce(spent_day <= (SELECT max(day) FROM ledger_blocks), false)
+""")
+
+UNKNOWN_SPENDS_SQL = with_views("""
+SELECT spending_txid, block_height, tx_index, vin, spent_txid, spent_vout,
+       spent_txid || ':' || CAST(spent_vout AS VARCHAR) AS outpoint
+FROM matched WHERE NOT is_match
+""")
+
+DOUBLE_SPENDS_SQL = with_views("""
+SELECT r.spending_txid, r.block_height, r.tx_index, r.vin, r.spent_txid, r.spent_vout,
+       s.spending_txid AS first_spending_txid
+FROM ranked r JOIN spends s ON s.spent_txid = r.spent_txid AND s.spent_vout = r.spent_vout
+WHERE r.spend_rank > 1
+""")
+
+BACKDATED_SPENDS_SQL = with_views("""
+SELECT spent_txid, spent_vout, spending_txid, created_day, spent_day, value_btc
+FROM spends WHERE spent_day < created_day
+""")
+
+DUPLICATE_TRANSACTIONS_SQL = with_views("""
+SELECT txid, occurrences, first_height, first_tx_index, is_coinbase FROM (
+  SELECT txid, CAST(count(*) OVER (PARTITION BY txid) AS INTEGER) AS occurrences,
+         block_height AS first_height, tx_index AS first_tx_index, is_coinbase,
+         row_number() OVER (PARTITION BY txid ORDER BY block_height, tx_index) AS rn
+  FROM ctx)
+WHERE rn = 1 AND occurrences >= 2
+""")
+
+LEDGER_QUARANTINE_SQL = with_views("""
+SELECT b.height, t.tx_index, t.txid, CAST(NULL AS INTEGER) AS vin, 'missing_price' AS reason
+FROM dedup_txs t JOIN unpriced_blocks b USING (fetch_id)
+UNION ALL
+SELECT block_height, tx_index, txid, NULL, 'malformed' FROM ctx WHERE malformed IS NOT NULL
+UNION ALL
+SELECT block_height, tx_index, spending_txid, vin, 'unknown_spend' FROM matched WHERE NOT is_match
+UNION ALL
+SELECT block_height, tx_index, spending_txid, vin, 'double_spend' FROM ranked WHERE spend_rank > 1
+""")
+
+# --------------------------------------------------------------- metrics
+
+BLOCK_DAYS_SQL = with_views("SELECT day FROM days")
+
+CHAIN_BOUNDS_SQL = with_views("""
+SELECT min(day) AS first_day, max(day) AS last_day, min(height) AS first_height, max(height) AS last_height
+FROM ledger_blocks
+""")
+
+CIRCULATING_SUPPLY_SQL = with_views(DAY_SUMS_SQL + f"""
+SELECT day, {dec8('supply8')} AS circulating_supply_btc FROM day_sums
+""")
+
+REALIZED_CAP_SQL = with_views(DAY_SUMS_SQL + f"""
+SELECT day, {dec8(round16to8('realized16'), 'DECIMAL(30,8)')} AS realized_cap_usd FROM day_sums
+""")
+
+SPENT_VALUE_SQL = with_views(DAY_SUMS_SQL + f"""
+SELECT day, {dec8(round16to8('spent8 * p8'), 'DECIMAL(30,8)')} AS realized_value_usd,
+       {dec8(round16to8('basis16'), 'DECIMAL(30,8)')} AS original_basis_usd
+FROM day_sums
+""")
+
+COIN_DAYS_DESTROYED_SQL = with_views(DAY_SUMS_SQL + f"""
+SELECT day, {dec8('cdd8', 'DECIMAL(30,8)')} AS cdd FROM day_sums
+""")
+
+UTXO_SET_SIZE_SQL = with_views("""
+SELECT d.day, count(o.txid) AS utxo_count, CAST(coalesce(sum(o.value_btc), 0) AS DECIMAL(24,8)) AS utxo_value_btc
+FROM days d LEFT JOIN lifecycle o
+  ON o.created_day <= d.day AND NOT coalesce(o.spent_day <= d.day, false)
+GROUP BY d.day
+""")
+
+COINBASE_ISSUANCE_SQL = with_views("""
+, cb AS (SELECT t.txid, b.day FROM transactions t JOIN ledger_blocks b ON b.height = t.block_height
+         WHERE t.is_coinbase)
+SELECT d.day,
+  (SELECT count(*) FROM cb WHERE cb.day = d.day) AS coinbase_txs,
+  CAST(coalesce((SELECT sum(o.value_btc) FROM outputs o JOIN cb ON cb.txid = o.txid WHERE cb.day = d.day), 0)
+       AS DECIMAL(24,8)) AS issued_btc
+FROM days d
+""")
+
+# ------------------------------------------------------------- addresses
+
+COHORTS_VIEW_SQL = r"""
+, tags AS (
+  SELECT address, lower(regexp_replace(cohort, '^\s+|\s+$', '', 'g')) AS cohort, tag_source, tagged_at
+  FROM address_tags),
+cohorts AS (
+  SELECT address, cohort, tag_source, tagged_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY address ORDER BY tagged_at DESC, cohort, tag_source) AS rn
+    FROM tags WHERE cohort IS NOT NULL AND cohort <> '')
+  WHERE rn = 1),
+labelled AS (
+  SELECT l.*, coalesce(c.cohort, 'untagged') AS cohort FROM lifecycle l
+  LEFT JOIN cohorts c ON c.address = l.address),
+snapshots AS (
+  SELECT d.day, o.* FROM days d JOIN labelled o
+    ON o.created_day <= d.day AND NOT coalesce(o.spent_day <= d.day, false))
+"""
+
+ADDRESS_COHORTS_SQL = with_views(COHORTS_VIEW_SQL + "SELECT * FROM cohorts")
+
+COHORT_METRICS_SQL = with_views(COHORTS_VIEW_SQL + """
+SELECT day, cohort, CAST(sum(value_btc) AS DECIMAL(30,8)) AS value FROM snapshots GROUP BY day, cohort
+""")
+
+COHORT_REALIZED_CAP_SQL = with_views(COHORTS_VIEW_SQL + f"""
+SELECT day, cohort,
+  {dec8(round16to8('sum(' + units8('value_btc') + ' * ' + units8('cost_basis_usd') + ')'), 'DECIMAL(30,8)')}
+    AS realized_cap_usd
+FROM snapshots GROUP BY day, cohort
+""")
+
+COHORT_FLOWS_SQL = with_views(COHORTS_VIEW_SQL + """
+, flows AS (
+  SELECT created_day AS day, cohort, value_btc AS r, 0::DECIMAL(24,8) AS s FROM labelled
+  UNION ALL
+  SELECT spent_day, cohort, 0::DECIMAL(24,8), value_btc FROM labelled WHERE spent_day IS NOT NULL)
+SELECT day, cohort, CAST(sum(r) AS DECIMAL(24,8)) AS received_btc, CAST(sum(s) AS DECIMAL(24,8)) AS sent_btc
+FROM flows GROUP BY day, cohort
+""")
+
+_LAST_DAY = "(SELECT max(day) FROM ledger_blocks)"
+
+ADDRESS_BALANCES_VIEW_SQL = f"""
+, balances AS (
+  SELECT address,
+    count(*) FILTER (WHERE created_day <= {_LAST_DAY} AND NOT coalesce(spent_day <= {_LAST_DAY}, false))
+      AS utxo_count,
+    CAST(sum(value_btc) FILTER (WHERE created_day <= {_LAST_DAY}
+      AND NOT coalesce(spent_day <= {_LAST_DAY}, false)) AS DECIMAL(24,8)) AS balance_btc,
+    {dec8(round16to8('coalesce(sum(' + units8('value_btc') + ' * ' + units8('cost_basis_usd') +
+        f') FILTER (WHERE created_day <= {_LAST_DAY} AND NOT coalesce(spent_day <= {_LAST_DAY}, false)), 0)'),
+        'DECIMAL(30,8)')} AS realized_value_usd,
+    min(created_day) AS first_seen_day
+  FROM lifecycle WHERE address IS NOT NULL GROUP BY address)
+"""
+
+ADDRESS_BALANCES_SQL = with_views(ADDRESS_BALANCES_VIEW_SQL + "SELECT * FROM balances WHERE utxo_count > 0")
+
+TOP_ADDRESSES_SQL = with_views(COHORTS_VIEW_SQL + ADDRESS_BALANCES_VIEW_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY b.balance_btc DESC, b.address) AS INTEGER) AS rank,
+       b.address, b.balance_btc, b.utxo_count, c.cohort
+FROM (SELECT * FROM balances WHERE utxo_count > 0 ORDER BY balance_btc DESC, address LIMIT 100) b
+LEFT JOIN cohorts c ON c.address = b.address
+""")
+
+ADDRESS_ACTIVITY_DAILY_SQL = with_views("""
+, acts AS (
+  SELECT address, created_day AS day, 1 AS ro, value_btc AS rv, 0 AS so, 0::DECIMAL(24,8) AS sv
+  FROM lifecycle WHERE address IS NOT NULL
+  UNION ALL
+  SELECT address, spent_day, 0, 0::DECIMAL(24,8), 1, value_btc
+  FROM lifecycle WHERE address IS NOT NULL AND spent_day IS NOT NULL)
+SELECT address, day, sum(ro) AS outputs_received, CAST(sum(rv) AS DECIMAL(24,8)) AS received_btc,
+       sum(so) AS outputs_spent, CAST(sum(sv) AS DECIMAL(24,8)) AS sent_btc
+FROM acts GROUP BY address, day
+""")
+
+ACTIVE_ADDRESSES_DAILY_SQL = with_views("""
+, roles AS (
+  SELECT created_day AS day, address, true AS recv FROM lifecycle WHERE address IS NOT NULL
+  UNION ALL
+  SELECT spent_day, address, false FROM lifecycle WHERE address IS NOT NULL AND spent_day IS NOT NULL)
+SELECT d.day,
+  count(DISTINCT r.address) FILTER (WHERE r.recv) AS receiving,
+  count(DISTINCT r.address) FILTER (WHERE NOT r.recv) AS sending,
+  count(DISTINCT r.address) AS active
+FROM days d LEFT JOIN roles r ON r.day = d.day
+GROUP BY d.day
+""")
+
+# ------------------------------------------------------------------ jobs
+
+LEDGER_INGEST_SQL = with_views("""
+SELECT b.height, b.block_hash, b.block_time, b.day,
+  (SELECT n_tx FROM fetches f WHERE f.fetch_id = b.fetch_id) AS tx_count,
+  CAST((SELECT count(*) FROM outputs o WHERE o.block_height = b.height) AS INTEGER) AS output_count,
+  CAST((SELECT count(*) FROM spends s WHERE s.block_height = b.height) AS INTEGER) AS spend_count,
+  CAST((SELECT count(*) FROM ctx WHERE ctx.block_height = b.height AND malformed IS NOT NULL)
+     + (SELECT count(*) FROM matched m WHERE m.block_height = b.height AND NOT m.is_match)
+     + (SELECT count(*) FROM ranked r WHERE r.block_height = b.height AND r.spend_rank > 1) AS INTEGER)
+    AS rejected_count
+FROM ledger_blocks b
+""")
+
+RANGE_SYNC_SQL = DAILY_METRICS_SQL
+
+PROGRESS_MARKS_SQL = with_views("""
+, named AS (
+  SELECT parser_name, last_processed_height, last_aggregated_day FROM run_marks
+  UNION ALL
+  SELECT 'main', -1, NULL WHERE NOT EXISTS (SELECT 1 FROM run_marks WHERE parser_name = 'main'))
+SELECT parser_name,
+  CASE WHEN parser_name = 'main'
+       THEN greatest(last_processed_height, coalesce((SELECT max(height) FROM ledger_blocks), -1))
+       ELSE last_processed_height END AS last_processed_height,
+  CASE WHEN parser_name = 'main' THEN (SELECT max(day) FROM ledger_blocks) ELSE last_aggregated_day END
+    AS last_aggregated_day
+FROM named
+""")
+
+LEDGER_STATUS_SQL = with_views("""
+SELECT parser_name, last_processed_height, last_aggregated_day,
+       (SELECT max(day) FROM ledger_blocks) AS latest_metric_day
+FROM run_marks
+""")
