@@ -273,7 +273,7 @@ def approx_balance_quantiles(balances: DataFrame) -> DataFrame:
     q = FX.approx_quantiles(balances, units, "units")
     return q.select(
         "q",
-        (F.col("units").cast("decimal(38,0)") * F.lit(Decimal("0.00000001"))).cast(schemas.AMOUNT).alias(
+        (F.col("units").cast("decimal(20,0)") * F.lit(Decimal("0.00000001"))).cast(schemas.AMOUNT).alias(
             "balance_btc"
         ),
     )
