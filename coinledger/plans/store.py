@@ -40,8 +40,12 @@ COMMITS = T.StructType(
     ]
 )
 
+# Header rows of fetches a stream has landed so far.
+LANDED_HEADERS = "landed_headers"
+
 # Table name -> (schema, height column for superseding or None, key for last-wins or None)
 TABLES = {
+    LANDED_HEADERS: (schemas.BLOCK_HEADERS, None, None),
     "blocks": (schemas.BLOCKS, "height", None),
     "transactions": (schemas.TRANSACTIONS, "block_height", None),
     "tx_outputs": (schemas.TX_OUTPUTS, "block_height", None),
