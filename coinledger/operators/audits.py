@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinledger.operators import flatten as FL
+
 # Per audited table: key columns, required columns, columns that must not be negative.
 ROW_RULES = {
     "blocks": (
@@ -132,8 +134,11 @@ def key_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 
 def duplicate_transactions(block_txs: DataFrame) -> DataFrame:
     """Txids found at two or more positions (malformed occurrences included)."""
+    positions = FL.without_copies(
+        block_txs.select("txid", "block_height", "tx_index", "is_coinbase"), ["txid"], ["block_height", "tx_index"]
+    )
     return (
-        block_txs.groupBy("txid")
+        positions.groupBy("txid")
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
             F.min(F.struct("block_height", "tx_index", "is_coinbase")).alias("f"),

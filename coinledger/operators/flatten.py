@@ -34,12 +34,15 @@ def malformed_reason(vin: Column, vout: Column, coinbase: Column) -> Column:
     )
 
 
-def block_transactions(txs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Transactions of the given blocks (their accepted fetch), one per position, classified.
-
-    ``blocks`` needs ``height, fetch_id, block_time, day``. Repeated deliveries
-    of a transaction row are dropped by ``(fetch_id, tx_index)``; the join
-    already clusters rows by ``fetch_id``, so the deduplication adds no shuffle.
+def block_transactions(txs: DataFrame, blocks: DataFrame, broadcast_blocks: bool = False) -> DataFrame:
+    """Transactions of the given blocks (their accepted fetch), classified.
+
+    ``blocks`` needs ``height, fetch_id, block_time, day``; with
+    ``broadcast_blocks`` it is broadcast, so the nested transaction rows are
+    never shuffled. A repeated delivery repeats its rows as exact copies, and
+    they are kept here: every table built on these rows drops the copies on
+    its own narrow rows, clustered by the key its next join or aggregate
+    needs anyway, instead of shuffling the nested rows to deduplicate them.
     """
     b = blocks.select(
         "fetch_id",
@@ -47,10 +50,8 @@ def block_transactions(txs: DataFrame, blocks: DataFrame) -> DataFrame:
         "block_time",
         F.col("day").alias("block_day"),
     )
-    t = (
-        txs.select("fetch_id", "tx_index", "txid", "vin", "vout")
-        .join(b, "fetch_id")
-        .dropDuplicates(["fetch_id", "tx_index"])
+    t = txs.select("fetch_id", "tx_index", "txid", "vin", "vout").join(
+        F.broadcast(b) if broadcast_blocks else b, "fetch_id"
     )
     coinbase = is_coinbase(F.col("vin"))
     return t.select(
@@ -66,13 +67,32 @@ def block_transactions(txs: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def without_copies(df: DataFrame, cluster: list[str], position: list[str]) -> DataFrame:
+    """Drop repeated copies of rows, hash-clustered by ``cluster``.
+
+    Copies of one position are equal in every column, so a plain ``distinct``
+    removes them with a hash aggregate. The rows are shuffled once, by
+    ``cluster``, and a following join or aggregate on ``cluster`` reuses that
+    partitioning. ``position`` names the columns that identify a row within
+    a cluster; every column of ``df`` must be determined by them.
+    """
+    missing = [c for c in [*cluster, *position] if c not in df.columns]
+    if missing:
+        raise ValueError(f"unknown columns {missing}")
+    return df.repartition(*cluster).distinct()
+
+
 def malformed_transactions(block_txs: DataFrame) -> DataFrame:
     """Transactions that break the document's required-field rules, with the first reason."""
-    return block_txs.where(F.col("malformed").isNotNull()).select(
-        F.col("block_height").alias("height"),
-        "tx_index",
-        "txid",
-        F.col("malformed").alias("reason"),
+    return (
+        block_txs.where(F.col("malformed").isNotNull())
+        .select(
+            F.col("block_height").alias("height"),
+            "tx_index",
+            "txid",
+            F.col("malformed").alias("reason"),
+        )
+        .dropDuplicates(["height", "tx_index"])
     )
 
 
@@ -81,7 +101,10 @@ def valid_transactions(block_txs: DataFrame) -> DataFrame:
 
 
 def ledger_transactions(block_txs: DataFrame) -> DataFrame:
-    """The transactions table: one row per txid, the first position winning."""
+    """The transactions table: one row per txid, the first position winning.
+
+    Repeated copies of a position collapse in the same first-wins aggregate.
+    """
     first = F.min(F.struct("block_height", "tx_index", "block_time", "is_coinbase")).alias("f")
     return (
         valid_transactions(block_txs)
@@ -98,9 +121,12 @@ def ledger_transactions(block_txs: DataFrame) -> DataFrame:
 
 
 def input_refs(block_txs: DataFrame) -> DataFrame:
-    """One row per input of every valid ordinary transaction, repeated txids included."""
+    """One row per input of every valid ordinary transaction, repeated txids included.
+
+    Rows are hash-clustered by the referenced outpoint, the key of the spend join.
+    """
     ordinary = valid_transactions(block_txs).where(~F.col("is_coinbase"))
-    return ordinary.select(
+    refs = ordinary.select(
         F.col("txid").alias("spending_txid"),
         "block_height",
         "tx_index",
@@ -117,6 +143,7 @@ def input_refs(block_txs: DataFrame) -> DataFrame:
         F.col("block_time").alias("spent_at"),
         F.col("block_day").alias("spent_day"),
     )
+    return without_copies(refs, ["spent_txid", "spent_vout"], ["block_height", "tx_index", "vin"])
 
 
 def output_address(script: Column) -> Column:
@@ -131,8 +158,9 @@ def raw_outputs(block_txs: DataFrame) -> DataFrame:
     """Every output of every valid transaction, before the unspendable filter and deduplication.
 
     Also carries ``block_time`` and ``block_day`` for the tables built on it.
+    Rows are hash-clustered by ``(txid, vout)``, the key of the outputs table.
     """
-    return (
+    outs = (
         valid_transactions(block_txs)
         .select(
             "txid",
@@ -155,6 +183,7 @@ def raw_outputs(block_txs: DataFrame) -> DataFrame:
             "block_day",
         )
     )
+    return without_copies(outs, ["txid", "vout"], ["block_height", "tx_index", "pos"])
 
 
 RAW_OUTPUT_COLUMNS = (

@@ -76,9 +76,12 @@ def check_resume_point(store: LedgerStore, feed: Feed, run: str) -> DataFrame:
 
 
 def _materialize(build: LedgerBuild) -> None:
-    """Checkpoint the intermediates every table of a batch derives from."""
+    """Checkpoint the intermediates every table of a batch derives from.
+
+    The nested transaction rows are not copied: they are re-read from the
+    immutable feed, with only the columns each table needs.
+    """
     shared_dir(build.feed.headers.sparkSession)
-    build.__dict__["block_txs"] = build.block_txs.checkpoint()
     build.__dict__["blocks"] = build.blocks.checkpoint()
     build.__dict__["outputs"] = build.outputs.checkpoint()
     build.__dict__["matched_inputs"] = build.matched_inputs.checkpoint()

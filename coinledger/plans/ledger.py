@@ -24,6 +24,12 @@ from coinledger.operators import spends as SP
 from coinledger.sources import feed as FD
 from coinledger.sources import prices as PR
 
+# Accepted blocks are broadcast to the transaction rows when the feed holds at
+# most this many header rows (an upper bound on accepted blocks). A broadcast
+# row is about 40 bytes, so the bound keeps the broadcast table near 200 MB;
+# beyond it the join shuffles both sides by fetch id.
+BROADCAST_BLOCKS_MAX_ROWS = 5_000_000
+
 
 class Feed:
     """The landed block feed: raw headers and transaction rows with declared schemas."""
@@ -107,9 +113,14 @@ class LedgerBuild:
 
     # ------------------------------------------------------ transactions
 
+    @cached_property
+    def broadcast_blocks(self) -> bool:
+        """Whether block lists are small enough to broadcast (checked on the header rows)."""
+        return self.feed.headers.count() <= BROADCAST_BLOCKS_MAX_ROWS
+
     @cached_property
     def block_txs(self) -> DataFrame:
-        return FL.block_transactions(self.feed.txs, self.blocks)
+        return FL.block_transactions(self.feed.txs, self.blocks, self.broadcast_blocks)
 
     @cached_property
     def malformed(self) -> DataFrame:
@@ -184,9 +195,13 @@ class LedgerBuild:
     @cached_property
     def quarantine(self) -> DataFrame:
         """Every rejected transaction or input of this build with its reason."""
-        unpriced_txs = FL.block_transactions(self.feed.txs, self.unpriced_blocks).select(
-            F.col("block_height").alias("height"), "tx_index", "txid",
-            F.lit(None).cast("int").alias("vin"), F.lit("missing_price").alias("reason"),
+        unpriced_txs = (
+            FL.block_transactions(self.feed.txs, self.unpriced_blocks, self.broadcast_blocks)
+            .select(
+                F.col("block_height").alias("height"), "tx_index", "txid",
+                F.lit(None).cast("int").alias("vin"), F.lit("missing_price").alias("reason"),
+            )
+            .dropDuplicates(["height", "tx_index"])
         )
         malformed = self.malformed.select(
             "height", "tx_index", "txid", F.lit(None).cast("int").alias("vin"), F.lit("malformed").alias("reason")
