@@ -178,3 +178,50 @@ def test_result_does_not_depend_on_partitioning_or_time_zone(spark, data_dir):
         spark.conf.set("spark.sql.session.timeZone", old_tz)
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
     assert base == other
+
+
+def _tables(b: LedgerBuild) -> dict:
+    return {
+        "transactions": sorted(tuple(r) for r in b.transactions.collect()),
+        "input_refs": sorted(tuple(r) for r in b.input_refs.collect()),
+        "raw_outputs": sorted(tuple(r) for r in b.raw_outputs.collect()),
+        "outputs": sorted(tuple(r) for r in b.outputs.collect()),
+        "spends": sorted(tuple(r) for r in b.spends.collect()),
+        "malformed": sorted(tuple(r) for r in b.malformed.collect()),
+        "unknown": sorted(tuple(r) for r in b.unknown_spends.collect()),
+        "double": sorted(tuple(r) for r in b.double_spends.collect()),
+        "quarantine": sorted(tuple(r) for r in b.quarantine.collect()),
+    }
+
+
+def test_repeated_deliveries_count_once_with_and_without_broadcast(spark, monkeypatch):
+    from coinledger.plans import ledger as L
+
+    f = FeedBuilder()
+    f.price(DAY0, 100)
+    blocks = [
+        (0, [tx("cb0", [cb()], [out(0, 50, address="m"), out(1, 1, address="n")])], t(0)),
+        (1, [tx("cb1", [cb()], [out(0, 50, address="m")]),
+             tx("s1", [inp("cb0", 0), inp("cb0", 0), inp("zz", 3)], [out(0, 49, address="u")]),
+             tx("bad", [], [out(0, 1)])], t(0, 7200)),
+        (2, [tx("cb2", [cb()], [out(0, 50, address="m")])], t(1)),
+    ]
+    for height, txs_, time in blocks:
+        fid = f.block(height, txs_, time)
+        # A repeated delivery: the same fetch id with identical header and transaction rows.
+        f.headers.append(f.headers[-1])
+        f.txs.extend([row for row in f.txs if row[0] == fid])
+    broadcast = build(spark, f)
+    assert broadcast.broadcast_blocks
+    monkeypatch.setattr(L, "BROADCAST_BLOCKS_MAX_ROWS", 0)
+    shuffled = build(spark, f)
+    assert not shuffled.broadcast_blocks
+    got = _tables(broadcast)
+    assert got == _tables(shuffled)
+    assert [r[0] for r in got["transactions"]] == ["cb0", "cb1", "s1"]
+    assert len(got["input_refs"]) == 3
+    assert len(got["spends"]) == 1
+    assert [(r[0], r[3]) for r in got["double"]] == [("s1", 1)]
+    assert len(got["unknown"]) == 1
+    assert {(r[3], r[4]) for r in got["quarantine"]} == {
+        (None, "missing_price"), (None, "malformed"), (1, "double_spend"), (2, "unknown_spend")}
