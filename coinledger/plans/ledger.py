@@ -118,9 +118,24 @@ class LedgerBuild:
         """Whether block lists are small enough to broadcast (checked on the header rows)."""
         return self.feed.headers.count() <= BROADCAST_BLOCKS_MAX_ROWS
 
+    @cached_property
+    def txs_in_range(self) -> DataFrame:
+        """Transaction rows of the height range.
+
+        Each row carries its fetch's height, so the range reaches the Parquet
+        scan as a pushed filter: an incremental run skips the row groups of
+        heights it does not take instead of reading the whole feed.
+        """
+        txs = self.feed.txs
+        if self.start is not None:
+            txs = txs.where(F.col("height") >= F.lit(self.start))
+        if self.end is not None:
+            txs = txs.where(F.col("height") <= F.lit(self.end))
+        return txs
+
     @cached_property
     def block_txs(self) -> DataFrame:
-        return FL.block_transactions(self.feed.txs, self.blocks, self.broadcast_blocks)
+        return FL.block_transactions(self.txs_in_range, self.blocks, self.broadcast_blocks)
 
     @cached_property
     def malformed(self) -> DataFrame:
@@ -196,7 +211,7 @@ class LedgerBuild:
     def quarantine(self) -> DataFrame:
         """Every rejected transaction or input of this build with its reason."""
         unpriced_txs = (
-            FL.block_transactions(self.feed.txs, self.unpriced_blocks, self.broadcast_blocks)
+            FL.block_transactions(self.txs_in_range, self.unpriced_blocks, self.broadcast_blocks)
             .select(
                 F.col("block_height").alias("height"), "tx_index", "txid",
                 F.lit(None).cast("int").alias("vin"), F.lit("missing_price").alias("reason"),
