@@ -225,3 +225,18 @@ def test_repeated_deliveries_count_once_with_and_without_broadcast(spark, monkey
     assert len(got["unknown"]) == 1
     assert {(r[3], r[4]) for r in got["quarantine"]} == {
         (None, "missing_price"), (None, "malformed"), (1, "double_spend"), (2, "unknown_spend")}
+
+
+def test_height_range_build_equals_whole_build_restricted(spark, data_dir):
+    from coinledger.plans.ledger import ledger_from
+
+    d = f"{data_dir}/odd"
+    whole = ledger_from(spark, d)
+    lo, hi = 10, 40
+    ranged = LedgerBuild(whole.feed, whole.prices, start=lo, end=hi)
+    in_range = F.col("block_height").between(lo, hi)
+    assert sorted(map(tuple, ranged.raw_outputs.collect())) == sorted(
+        map(tuple, whole.raw_outputs.where(in_range).collect()))
+    assert sorted(map(tuple, ranged.block_txs.select("block_height", "tx_index", "txid").distinct().collect())) == sorted(
+        map(tuple, whole.block_txs.where(in_range).select("block_height", "tx_index", "txid").distinct().collect()))
+    assert ranged.blocks.count() == whole.blocks.where(F.col("height").between(lo, hi)).count()
