@@ -60,6 +60,44 @@ def test_components_of_a_long_chain(spark):
     assert len(comps) == n and set(comps.values()) == {"n0000"}
 
 
+def test_components_with_a_hot_hub(spark):
+    # one hub node carries a third of all edges; skew-join splitting is forced on so the
+    # hub's rows are spread over several tasks, and the labels must still equal union-find
+    import random
+
+    rng = random.Random(7)
+    nodes = [f"a{i:04d}" for i in range(600)]
+    pairs = set()
+    for _ in range(900):
+        a, b = rng.sample(nodes[1:], 2)
+        pairs.add((max(a, b), min(a, b)))
+    for n in rng.sample(nodes[1:], 450):
+        pairs.add((n, nodes[0]) if n > nodes[0] else (nodes[0], n))
+    edges = spark.createDataFrame(sorted(pairs), "src string, dst string").repartition(8)
+    conf = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        comps = {r.node: r.component for r in CL.connected_components(edges).collect()}
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    linked = {n for pair in pairs for n in pair}
+    expected = _union_find(pairs, linked)
+    assert comps == {n: root for n, (root, _) in expected.items()}
+
+
 def test_age_bands_sum_to_utxo_set(spark, odd_build):
     bands = HO.holder_age_supply(odd_build.lifecycle, odd_build.calendar)
     per_day = {r.day: (r.n, r.v) for r in bands.groupBy("day").agg(
