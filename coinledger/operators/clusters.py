@@ -7,8 +7,10 @@ resulting graph are found with the alternating large-star / small-star
 method of Kiveris et al., "Connected Components in MapReduce and Beyond"
 (SoCC 2014). Each round is two aggregates and two joins over the edge list;
 a round's edges are checkpointed so lineage stays short and a lost executor
-recomputes at most one round. Rounds needed grow with the log of the
-component size, not with the graph's diameter.
+recomputes at most one round. Rounds go on until every component is a star;
+their number grows with the log of the component size, not with the graph's
+diameter. The edges of a node with very many neighbours stay spread over the
+tasks that hold them: see ``hot_keys``.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
+from coinledger.operators.hot_keys import hot_limit, join_counted
 
 
 def co_spend_edges(lifecycle: DataFrame) -> DataFrame:
@@ -33,25 +35,27 @@ def co_spend_edges(lifecycle: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, limit: int) -> DataFrame:
     """Link every node's larger neighbours to the smallest node of its neighbourhood."""
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    low = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    low = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"), F.count(F.lit(1)).alias("n"))
     return (
-        both.where(F.col("dst") > F.col("src"))
-        .join(low, "src")
+        join_counted(both, low, "src", "n", limit)
+        .where(F.col("dst") > F.col("src"))
         .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
         .distinct()
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, limit: int) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    low = edges.groupBy("src").agg(F.min("dst").alias("m"))
-    j = edges.join(low, "src")
-    spokes = j.where(F.col("dst") != F.col("m")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    centre = j.select("src", F.col("m").alias("dst"))
-    return spokes.unionByName(centre).distinct()
+    low = edges.groupBy("src").agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("n"))
+    spokes = (
+        join_counted(edges, low, "src", "n", limit)
+        .where(F.col("dst") != F.col("m"))
+        .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    )
+    return spokes.unionByName(low.select("src", F.col("m").alias("dst"))).distinct()
 
 
 def _converged(edges: DataFrame) -> bool:
@@ -63,23 +67,22 @@ def _converged(edges: DataFrame) -> bool:
     return pointing_twice.isEmpty() and roots_pointing_down.isEmpty()
 
 
-def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
+def connected_components(edges: DataFrame, checkpoint: bool = True, hot_rows: int | None = None) -> DataFrame:
     """Map each node with an edge to the smallest node of its component: ``(node, component)``.
 
     ``edges`` holds ``src > dst`` pairs. Needs a checkpoint folder on the
-    session when ``checkpoint`` is true.
+    session when ``checkpoint`` is true. Nodes with more than ``hot_rows``
+    edges (by default a bound that grows with the graph) are joined without
+    gathering their edges in one task.
     """
     current = edges.select("src", "dst").distinct()
     if checkpoint:
         current = current.checkpoint()
-    for _ in range(MAX_ROUNDS):
-        current = _small_star(_large_star(current))
+    while not _converged(current):
+        limit = hot_rows or hot_limit(current.count())
+        current = _small_star(_large_star(current, limit), limit)
         if checkpoint:
             current = current.checkpoint()
-        if _converged(current):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
     return current.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(roots)
 
@@ -94,7 +97,8 @@ def address_clusters(lifecycle: DataFrame, checkpoint: bool = True) -> DataFrame
         "address", F.coalesce("cluster_id", "address").alias("cluster_id")
     )
     sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labelled.join(sizes, "cluster_id").select(
+    limit = hot_limit(addresses.count())
+    return join_counted(labelled, sizes, "cluster_id", "cluster_size", limit).select(
         "address", "cluster_id", F.col("cluster_size").cast("bigint").alias("cluster_size")
     )
 
