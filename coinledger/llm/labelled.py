@@ -49,7 +49,8 @@ def fit_in_one_task(
 
     passes = sample.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     ordered = passes.repartition(1).sortWithinPartitions("epoch", F.xxhash64("doc_id", "epoch"), "doc_id")
-    return bytes(ordered.select("text", "label").mapInArrow(run, "model binary").first()["model"])
+    model = ordered.select("text", "label").mapInArrow(run, "model binary").first()
+    return bytes(model["model"]) if model else fit(iter(()))  # an empty sample gives no task
 
 
 def with_score(docs: DataFrame, name: str, score: Callable[[object], np.ndarray]) -> DataFrame:

@@ -238,7 +238,10 @@ def fit_main_text(pages: DataFrame, max_pages: int = SAMPLE_PAGES) -> Field:
         field = fit_field([(row["html"], row["labels"]) for row in rows])
         yield pa.record_batch([pa.array([np.concatenate([field.pairs.ravel(), field.features]).tobytes()], pa.binary())], ["field"])
 
-    stored = np.frombuffer(chosen.coalesce(1).mapInArrow(run, "field binary").first()["field"])
+    row = chosen.coalesce(1).mapInArrow(run, "field binary").first()
+    if row is None:  # no pages, no task
+        return fit_field([])
+    stored = np.frombuffer(row["field"])
     return Field(stored[4:], stored[:4].reshape(2, 2))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3
-SLICE_ROWS = 50_000
+SLICE_ROWS = 5_000
 
 
 def source_targets(sources: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
