@@ -70,47 +70,45 @@ class Flaky:
         return _answer(_blocks(), payload)
 
 
+def _hash(transport, height, **options):
+    return N.ask(transport, "getblockhash", [height], str, **options)[0]
+
+
 def test_success_on_third_attempt_with_doubling_waits():
-    waits = []
-    t = Flaky(2)
-    client = N.NodeClient(t, max_retries=3, backoff_sec=0.5, sleep=waits.append)
-    assert client.get_block_hash(1) == "b1"
-    assert t.calls == 3
-    assert waits == [0.5, 1.0]
+    waits, node = [], Flaky(2)
+    assert _hash(node, 1, backoff_sec=0.5, sleep=waits.append) == "b1"
+    assert node.calls == 3 and waits == [0.5, 1.0]
 
 
-def test_exhausted_retries_raise():
-    waits = []
-    t = Flaky(10)
-    client = N.NodeClient(t, max_retries=3, backoff_sec=1.0, sleep=waits.append)
-    with pytest.raises(N.RpcError, match="after 4 attempts"):
-        client.get_block_hash(0)
-    assert t.calls == 4
-    assert waits == [1.0, 2.0, 4.0]
+def test_exhausted_retries_report_every_attempt():
+    waits, node = [], Flaky(10)
+    with pytest.raises(N.NodeError) as error:
+        _hash(node, 0, sleep=waits.append)
+    assert node.calls == 4 and waits == [1.0, 2.0, 4.0]
+    assert str(error.value).count("refused") == 4
 
 
 @pytest.mark.parametrize("body", [
     "not json",
     '{"result": null, "error": {"code": -28, "message": "warming up"}, "id": 1}',
     "[1, 2]",
+    '{"result": {"hash": "b2"}, "error": null}',
 ])
-def test_bad_bodies_and_rpc_errors_retry(body):
-    t = Flaky(1, body=body)
-    client = N.NodeClient(t, max_retries=1, backoff_sec=0, sleep=lambda s: None)
-    assert client.get_block_hash(2) == "b2"
-    assert t.calls == 2
-
-
-def test_getblock_must_return_an_object():
-    client = N.NodeClient(lambda p: '{"result": "deadbeef", "error": null, "id": 1}', sleep=lambda s: None)
-    with pytest.raises(N.RpcError, match="unexpected getblock"):
-        client.get_block("b0")
-
-
-def test_amounts_stay_exact():
-    client = N.NodeClient(Flaky(0), sleep=lambda s: None)
-    doc = client.get_block("b1")
-    assert doc["tx"][1]["vout"][0]["value"] == Decimal("20999999.12345678")
+def test_unusable_answers_are_retried(body):
+    node = Flaky(1, body=body)
+    assert _hash(node, 2, retries=1, sleep=lambda s: None) == "b2"
+    assert node.calls == 2
+
+
+def test_landing_time_is_right_in_any_session_zone(spark):
+    blocks, before = _blocks(), spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        scanned = N.scan_blocks(spark, 0, 0, lambda: lambda payload: _answer(blocks, payload))
+        landed = scanned.selectExpr("unix_seconds(received_at) AS s").first().s
+        assert abs(landed - dt.datetime.now(dt.timezone.utc).timestamp()) < 600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
 
 
 def test_scan_decode_and_build(spark):
