@@ -20,8 +20,3 @@ def epoch_to_utc_day(epoch_seconds: Column) -> Column:
     day off, so the day number is computed arithmetically instead.
     """
     return F.date_from_unix_date(F.floor(epoch_seconds / F.lit(SECONDS_PER_DAY)).cast("int"))
-
-
-def timestamp_to_utc_day(ts: Column) -> Column:
-    """UTC calendar day of a timestamp (instant)."""
-    return epoch_to_utc_day(F.unix_seconds(ts))

@@ -19,8 +19,8 @@ from coinledger.functions import decimals as D
 from coinledger.operators import fetches as FX
 
 UNTAGGED = "untagged"
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-APPROX_DISTINCT_RSD = 0.01
+# Standard error of an estimate: below one percent.
+SKETCH_BITS = 14
 
 
 def normalize_cohort(c: Column) -> Column:
@@ -243,18 +243,21 @@ def active_addresses_daily(lifecycle: DataFrame, calendar: DataFrame) -> DataFra
     )
 
 
-def approx_active_addresses(lifecycle: DataFrame, calendar: DataFrame,
-                            rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
-    """Distinct receiving, sending and active addresses per block day, estimated with HyperLogLog++.
+def approx_active_addresses(lifecycle: DataFrame, calendar: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """Distinct receiving, sending and active addresses per block day, estimated with theta sketches.
 
-    One pass, no exact deduplication shuffle: each day keeps a fixed-size
-    sketch per measure whatever the number of addresses.
+    One pass, no exact deduplication shuffle: each day keeps a sketch of at
+    most ``2 ** sketch_bits`` hashes per measure. Days with fewer addresses
+    are counted exactly.
     """
-    roles = _address_roles(lifecycle)
-    per_day = roles.groupBy("day").agg(
-        F.approx_count_distinct(F.when(F.col("recv"), F.col("address")), rsd).alias("receiving"),
-        F.approx_count_distinct(F.when(~F.col("recv"), F.col("address")), rsd).alias("sending"),
-        F.approx_count_distinct("address", rsd).alias("active"),
+
+    def estimate(address: Column) -> Column:
+        return F.round(F.theta_sketch_estimate(F.theta_sketch_agg(address, sketch_bits)))
+
+    per_day = _address_roles(lifecycle).groupBy("day").agg(
+        estimate(F.when(F.col("recv"), F.col("address"))).alias("receiving"),
+        estimate(F.when(~F.col("recv"), F.col("address"))).alias("sending"),
+        estimate(F.col("address")).alias("active"),
     )
     return calendar.select("day").join(per_day, "day", "left").select(
         "day",

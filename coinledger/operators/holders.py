@@ -5,8 +5,8 @@ whole days. For every band ``[lo, hi)`` an output sits in the band from day
 ``created_day + lo`` until the earlier of ``created_day + hi`` and its spend
 day. Those interval ends become signed deltas; band edges can fall on days
 without a block, so each delta moves to the first block day on or after it.
-Deltas are pre-aggregated per band and day (bounded by bands x days) before
-the running sums, so the cost is linear in outputs.
+Outputs are first summed by creation and spend day, so only pairs of days are
+spread over the bands, whatever the number of outputs.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def _next_block_day(raw_days: DataFrame, calendar: DataFrame) -> DataFrame:
     marks = raw_days.select("day", F.lit(None).cast("date").alias("block_day")).unionByName(
         calendar.select("day", F.col("day").alias("block_day"))
     )
-    ahead = Window.orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    ahead = Window.orderBy("day").rangeBetween(Window.currentRow, Window.unboundedFollowing)
     return marks.select("day", F.first("block_day", ignorenulls=True).over(ahead).alias("to_day")).distinct()
 
 
@@ -56,7 +56,9 @@ def holder_age_supply(lifecycle: DataFrame, calendar: DataFrame) -> DataFrame:
     bands = F.broadcast(_bands(spark))
     alive = lifecycle.where(
         F.col("spent_day").isNull() | (F.col("spent_day") > F.col("created_day"))
-    ).select("created_day", "spent_day", F.col("value_btc").cast(D.COIN_SUM).alias("value"))
+    ).groupBy("created_day", "spent_day").agg(
+        F.count(F.lit(1)).alias("outputs"), F.sum(F.col("value_btc").cast(D.COIN_SUM)).cast(D.COIN_SUM).alias("value")
+    )
     start = F.date_add("created_day", F.col("min_age_days"))
     band_end = F.when(F.col("max_age_days").isNotNull(), F.date_add("created_day", F.col("max_age_days")))
     end = F.least(band_end, F.col("spent_day"))
@@ -67,15 +69,15 @@ def holder_age_supply(lifecycle: DataFrame, calendar: DataFrame) -> DataFrame:
             for n, lo, hi in AGE_BANDS
         ]
     )
-    per_band = alive.select("created_day", "spent_day", "value", F.explode(band_array).alias("band")).select(
-        "created_day", "spent_day", "value", "band.*"
+    per_band = alive.select("*", F.explode(band_array).alias("band")).select(
+        "created_day", "spent_day", "outputs", "value", "band.*"
     )
-    spans = per_band.select("age_band", start.alias("a"), end.alias("b"), "value")
+    spans = per_band.select("age_band", start.alias("a"), end.alias("b"), "outputs", "value")
     spans = spans.where(F.col("b").isNull() | (F.col("b") > F.col("a")))
-    deltas = spans.select("age_band", F.col("a").alias("raw_day"), F.lit(1).alias("n"),
+    deltas = spans.select("age_band", F.col("a").alias("raw_day"), F.col("outputs").alias("n"),
                           F.col("value").alias("v")).unionByName(
         spans.where(F.col("b").isNotNull()).select(
-            "age_band", F.col("b").alias("raw_day"), F.lit(-1).alias("n"), (-F.col("value")).alias("v")
+            "age_band", F.col("b").alias("raw_day"), (-F.col("outputs")).alias("n"), (-F.col("value")).alias("v")
         )
     )
     per_raw_day = deltas.groupBy("age_band", "raw_day").agg(F.sum("n").alias("n"), F.sum("v").alias("v"))

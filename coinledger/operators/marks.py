@@ -64,39 +64,6 @@ def pending_blocks(marks: DataFrame, accepted: DataFrame, fetches: DataFrame, st
     )
 
 
-def advance_marks(marks: DataFrame, run: str, top_height: Column, last_day: Column | None,
-                  move_day: bool = True) -> DataFrame:
-    """Marks after a run: ``run`` gets the greater height and (optionally) the new day.
-
-    ``run`` is added, starting at height -1 and no day, when absent; other
-    names keep their values. Heights only rise; the day is overwritten.
-    """
-    present = marks.select("parser_name", "last_processed_height", "last_aggregated_day")
-    missing = (
-        present.where(F.col("parser_name") == F.lit(run))
-        .agg(F.count(F.lit(1)).alias("k"))
-        .where(F.col("k") == 0)
-        .select(
-            F.lit(run).alias("parser_name"),
-            F.lit(-1).alias("last_processed_height"),
-            F.lit(None).cast("date").alias("last_aggregated_day"),
-        )
-    )
-    allrows = present.unionByName(missing)
-    is_run = F.col("parser_name") == F.lit(run)
-    height = F.when(
-        is_run, F.greatest(F.col("last_processed_height"), F.coalesce(top_height, F.lit(-1)))
-    ).otherwise(F.col("last_processed_height"))
-    day = F.col("last_aggregated_day")
-    if move_day:
-        day = F.when(is_run, last_day).otherwise(day)
-    return allrows.select(
-        "parser_name",
-        height.cast("int").alias("last_processed_height"),
-        day.cast("date").alias("last_aggregated_day"),
-    )
-
-
 def ledger_status(marks: DataFrame, latest_metric_day: Column) -> DataFrame:
     """Each run's marks beside the latest metric day."""
     return marks.select(

@@ -12,6 +12,7 @@ from coinledger.operators import clusters as CL
 from coinledger.operators import fetches as FX
 from coinledger.operators import holders as HO
 from coinledger.operators import metrics as M
+from coinledger.operators.hot_keys import join_counted
 from coinledger.plans.ledger import ledger_from
 
 
@@ -61,8 +62,7 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_components_with_a_hot_hub(spark):
-    # one hub node carries a third of all edges; skew-join splitting is forced on so the
-    # hub's rows are spread over several tasks, and the labels must still equal union-find
+    # one hub node carries a third of all edges, and nodes count as hot from 20 edges on
     import random
 
     rng = random.Random(7)
@@ -74,30 +74,30 @@ def test_components_with_a_hot_hub(spark):
     for n in rng.sample(nodes[1:], 450):
         pairs.add((n, nodes[0]) if n > nodes[0] else (nodes[0], n))
     edges = spark.createDataFrame(sorted(pairs), "src string, dst string").repartition(8)
-    conf = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    before = {k: spark.conf.get(k, None) for k in conf}
-    try:
-        for k, v in conf.items():
-            spark.conf.set(k, v)
-        comps = {r.node: r.component for r in CL.connected_components(edges).collect()}
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    comps = {r.node: r.component for r in CL.connected_components(edges, hot_rows=20).collect()}
     linked = {n for pair in pairs for n in pair}
     expected = _union_find(pairs, linked)
     assert comps == {n: root for n, (root, _) in expected.items()}
 
 
+def test_rows_of_a_hot_key_stay_in_their_partitions(spark):
+    rows = spark.range(0, 900, numPartitions=6).select((F.col("id") % 3 * (F.col("id") % 2)).alias("k"), "id")
+    table = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low"))
+    joined = join_counted(rows, table, "k", "n", limit=400)
+    assert joined.count() == 900 and joined.where("low > id").isEmpty()
+    hot = joined.where("k = 0").select(F.spark_partition_id().alias("p")).distinct()
+    assert hot.count() == 6
+
+
+def test_age_bands_take_tied_days_in_any_order(spark):
+    day = F.to_date(F.concat(F.lit("2024-01-0"), (F.col("id") * 3 + 1).cast("string")))
+    calendar = spark.range(3).select(day.alias("day"))
+    for order in (F.col("day").asc(), F.col("day").desc()):
+        mapped = HO._next_block_day(calendar.orderBy(order), calendar.orderBy(order))
+        assert {(r.day, r.to_day) for r in mapped.collect()} == {(r.day, r.day) for r in calendar.collect()}
+        assert mapped.count() == 3
+
+
 def test_age_bands_sum_to_utxo_set(spark, odd_build):
     bands = HO.holder_age_supply(odd_build.lifecycle, odd_build.calendar)
     per_day = {r.day: (r.n, r.v) for r in bands.groupBy("day").agg(
