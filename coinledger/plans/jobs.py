@@ -20,7 +20,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinledger.operators import fetches as FX
@@ -60,7 +60,13 @@ def price_history(store: LedgerStore) -> DataFrame:
 
 def stored_ledger(store: LedgerStore) -> StoredLedger:
     t = store.ledger_tables()
-    return StoredLedger(t["blocks"], t["transactions"], t["tx_outputs"], t["tx_inputs"])
+    return StoredLedger(t["blocks"], t["transactions"], t["tx_outputs"], t["tx_inputs"], store.read("unpriced_blocks"))
+
+
+def known_blocks(store: LedgerStore) -> DataFrame:
+    """``height, block_hash`` of every block an ingest has dealt with: stored, or kept out for want of a price."""
+    columns = ["height", "block_hash"]
+    return store.read("blocks").select(*columns).unionByName(store.read("unpriced_blocks").select(*columns)).distinct()
 
 
 def _mark(store: LedgerStore, run: str):
@@ -71,8 +77,7 @@ def _mark(store: LedgerStore, run: str):
 def check_resume_point(store: LedgerStore, feed: Feed, run: str) -> DataFrame:
     """Resume check of one run against the stored blocks and the feed's current view."""
     marks = store.marks().where(F.col("parser_name") == F.lit(run))
-    stored = store.read("blocks")
-    return MK.resume_check(marks, stored, feed.fetches)
+    return MK.resume_check(marks, known_blocks(store), feed.fetches)
 
 
 def _materialize(build: LedgerBuild) -> None:
@@ -83,6 +88,7 @@ def _materialize(build: LedgerBuild) -> None:
     """
     shared_dir(build.feed.headers.sparkSession)
     build.__dict__["blocks"] = build.blocks.checkpoint()
+    build.__dict__["unpriced_blocks"] = build.unpriced_blocks.checkpoint()
     build.__dict__["outputs"] = build.outputs.checkpoint()
     build.__dict__["matched_inputs"] = build.matched_inputs.checkpoint()
     build.__dict__["_first_spends"] = build._first_spends.checkpoint()
@@ -103,7 +109,8 @@ def ingest(
     With ``resume`` (the default) the run's resume point is checked first and
     only heights above its height mark are taken. Blocks already stored are
     skipped and not counted. Prices come from the stored price history; a
-    block whose day has none is quarantined whole. The run's height mark
+    block whose day has none is quarantined whole, once, and taken when it is
+    offered again after a price has arrived. The run's height mark
     rises to the highest height added. With ``supersede`` the build replaces
     stored rows from ``start`` upward (used when a block lands below the
     stored tip).
@@ -120,6 +127,8 @@ def ingest(
     lo = max(h + 1, first) if resume and not supersede else first
     hi = tip if end is None else (end if tip is None else min(end, tip))
     if tip is None or hi is None or lo > hi:
+        if move_mark and mark is None:
+            store.write_batch({"parser_state": _marks_after(store, run)}, kind="marks")
         return IngestResult(0, h, None)
     stored = stored_ledger(store)
     if supersede:
@@ -129,6 +138,7 @@ def ingest(
             stored.transactions.where(below),
             stored.outputs.where(below),
             stored.spends.where(below),
+            stored.unpriced.where(F.col("height") < F.lit(lo)),
         )
     build = LedgerBuild(feed, price_history(store), start=lo, end=hi, stored=stored)
     _materialize(build)
@@ -140,6 +150,7 @@ def ingest(
         "transactions": build.transactions,
         "tx_outputs": build.outputs,
         "tx_inputs": build.spends,
+        "unpriced_blocks": build.unpriced_blocks.select("height", "block_hash", "block_time", "day"),
         "ledger_quarantine": build.quarantine,
         "daily_flows": M.daily_flows(build.outputs, build.spends, by_block=True),
     }
@@ -195,7 +206,8 @@ def aggregate(store: LedgerStore, run: str = "main", from_day: dt.date | None =
     mark = _mark(store, run)
     blocks = store.read("blocks")
     bounds = blocks.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
-    if bounds is None or bounds["last"] is None:
+    if bounds["last"] is None:
+        store.write_batch({"parser_state": _marks_after(store, run, move_day=True)}, kind="metrics")
         return spark.createDataFrame([], store.read("daily_metrics").schema)
     height = -1 if mark is None else int(mark["last_processed_height"])
     if from_day is not None:
@@ -241,8 +253,9 @@ def recompute(store: LedgerStore, requests: DataFrame) -> DataFrame:
     return counts
 
 
-def new_store(spark: SparkSession, root: str) -> LedgerStore:
-    return LedgerStore(spark, root)
+def metrics_series(store: LedgerStore) -> DataFrame:
+    """The stored daily metrics in day order, without their time of writing."""
+    return store.read("daily_metrics").drop("updated_at").orderBy("day")
 
 
 def ingest_summary(store: LedgerStore, feed: Feed, batch: str | None) -> DataFrame:

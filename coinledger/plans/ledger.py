@@ -9,7 +9,6 @@ query that needs only daily metrics plans only what metrics need.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -60,6 +59,7 @@ class StoredLedger:
     transactions: DataFrame
     outputs: DataFrame
     spends: DataFrame
+    unpriced: DataFrame | None = None
 
 
 QUARANTINE_ORDER = ("missing_price", "malformed", "unknown_spend", "double_spend")
@@ -108,8 +108,12 @@ class LedgerBuild:
 
     @cached_property
     def unpriced_blocks(self) -> DataFrame:
+        """Candidates whose day has no price, without those already recorded as such."""
         priced = F.broadcast(self.prices.select("day"))
-        return self.candidate_blocks.join(priced, "day", "left_anti")
+        blocks = self.candidate_blocks.join(priced, "day", "left_anti")
+        if self.stored is not None and self.stored.unpriced is not None:
+            blocks = blocks.join(self.stored.unpriced.select("height", "block_hash"), ["height", "block_hash"], "left_anti")
+        return blocks
 
     # ------------------------------------------------------ transactions
 
@@ -264,6 +268,3 @@ def ledger_from(spark: SparkSession, directory: str) -> LedgerBuild:
     """Whole-feed ledger over the raw tables of ``directory``."""
     return LedgerBuild(Feed.read(spark, directory), price_history_from(spark, directory))
 
-
-def raw_path(directory: str, table: str) -> str:
-    return os.path.join(directory, f"{table}.parquet")

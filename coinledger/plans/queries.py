@@ -11,9 +11,12 @@ back from what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinledger import schemas
 from coinledger.operators import addresses as AD
 from coinledger.operators import audits as AU
 from coinledger.operators import clusters as CL
@@ -81,10 +84,10 @@ def resume_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return MK.resume_check(FD.read_raw(spark, sf_dir, "run_marks"), feed.accepted, feed.fetches)
 
 
-def pending_blocks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each run's pending height range and the accepted blocks in it."""
+def pending_blocks(spark: SparkSession, sf_dir: str, start: int = 0, end: int | None = None) -> DataFrame:
+    """Each run's pending height range within ``[start, end]`` and the accepted blocks in it."""
     feed = Feed.read(spark, sf_dir)
-    return MK.pending_blocks(FD.read_raw(spark, sf_dir, "run_marks"), feed.accepted, feed.fetches)
+    return MK.pending_blocks(FD.read_raw(spark, sf_dir, "run_marks"), feed.accepted, feed.fetches, start, end)
 
 
 # ---------------------------------------------------------------- prices
@@ -167,10 +170,10 @@ def _last_day(build: LedgerBuild):
     return build.blocks.agg(F.max("day")).scalar()
 
 
-def utxo_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The unspent output set at the end of the last block day."""
+def utxo_snapshot(spark: SparkSession, sf_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The unspent output set at the end of ``as_of``, by default the last block day."""
     build = ledger_from(spark, sf_dir)
-    return SP.utxo_snapshot(build.lifecycle, _last_day(build))
+    return SP.utxo_snapshot(build.lifecycle, _last_day(build) if as_of is None else F.lit(as_of))
 
 
 def unknown_spends(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -199,14 +202,13 @@ def ledger_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _audited_tables(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
-    """The tables an ingest writes, built from the raw feed, plus the price history."""
-    build = ledger_from(spark, sf_dir)
-    return {
-        "blocks": build.blocks.select("height", "block_hash", "block_time", "day"),
-        "transactions": build.transactions,
-        "tx_outputs": build.lifecycle,
-        "tx_inputs": build.spends,
-        "price_history": price_history_from(spark, sf_dir),
+    """The tables of a new store as a whole ingest has written them, outputs with their spent state."""
+    store = _fresh_store(spark, sf_dir, "audit")
+    J.ingest(store, Feed.read(spark, sf_dir), resume=False)
+    tables = store.ledger_tables()
+    return tables | {
+        "tx_outputs": SP.output_lifecycle(tables["tx_outputs"], tables["tx_inputs"]),
+        "price_history": J.price_history(store),
     }
 
 
@@ -223,9 +225,12 @@ def key_constraints(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --------------------------------------------------------------- metrics
 
 
-def block_days(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The metrics calendar: distinct ledger block days."""
-    return ledger_from(spark, sf_dir).calendar
+def block_days(spark: SparkSession, sf_dir: str, from_day: dt.date | None = None, to_day: dt.date | None = None) -> DataFrame:
+    """The metrics calendar: distinct ledger block days from ``from_day`` to ``to_day``, either one optional."""
+    days = ledger_from(spark, sf_dir).calendar
+    if from_day is not None:
+        days = days.where(F.col("day") >= F.lit(from_day))
+    return days if to_day is None else days.where(F.col("day") <= F.lit(to_day))
 
 
 def chain_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -274,6 +279,13 @@ def daily_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return J.batch_rows(store, "daily_metrics", batch)
 
 
+def metrics_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored daily metrics read back in day order, after a run over the whole ledger has written them."""
+    store = LedgerStore(spark, new_run_dir(spark, "metrics-series"))
+    store.write_batch({"daily_metrics": ledger_from(spark, sf_dir).daily_metrics}, kind="metrics")
+    return J.metrics_series(store)
+
+
 def holder_age_supply(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Supply per block day split into coin-age bands and long/short-term holders."""
     build = ledger_from(spark, sf_dir)
@@ -379,10 +391,10 @@ def ledger_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def range_sync(spark: SparkSession, sf_dir: str, start_height: int = 0,
                end_height: int | None = None) -> DataFrame:
     """Initial sync of a height range into a new store, then metrics of its days."""
+    if end_height is not None and end_height < start_height:
+        return spark.createDataFrame([], schemas.DAILY_METRICS)
     feed = Feed.read(spark, sf_dir)
     store = _fresh_store(spark, sf_dir, "range-sync")
-    if end_height is not None and end_height < start_height:
-        return spark.createDataFrame([], store.read("daily_metrics").schema)
     J.ingest(store, feed, run="main", start=start_height, end=end_height, resume=False)
     return J.aggregate(store, run="main")
 

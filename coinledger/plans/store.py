@@ -50,6 +50,8 @@ TABLES = {
     "transactions": (schemas.TRANSACTIONS, "block_height", None),
     "tx_outputs": (schemas.TX_OUTPUTS, "block_height", None),
     "tx_inputs": (schemas.TX_INPUTS, "block_height", None),
+    # blocks kept out because their day has no price, until it gets one
+    "unpriced_blocks": (schemas.BLOCKS, "height", None),
     "ledger_quarantine": (schemas.LEDGER_QUARANTINE, "height", None),
     "daily_flows": (
         T.StructType([T.StructField("block_height", T.IntegerType())] + schemas.DAILY_FLOWS.fields),

@@ -7,9 +7,10 @@ A stream over the headers drives ``foreachBatch``; each micro-batch:
 1. records the batch's header rows in the store (landed fetches), once per
    epoch: an epoch whose commit already exists is skipped, so a restart that
    replays the last epoch does not apply it twice;
-2. ingests the newly accepted heights. When they all lie above the stored
-   tip the batch appends; when a block lands below the tip, the ledger is
-   rebuilt from that height upward (the batch supersedes stored rows there),
+2. ingests the newly accepted blocks. When they all lie above the stored
+   tip the batch appends; when a block lands below the tip, or a fetch that
+   was received earlier is completed and takes the place of a stored block,
+   the ledger is rebuilt from that height upward (the batch supersedes stored rows there),
    so spends and first-wins keys come out as if blocks had arrived in height
    order;
 3. recomputes metrics from the earliest day the batch touched (or the day
@@ -59,12 +60,16 @@ class BlockSync:
         kind = _epoch_kind(self.name, epoch_id)
         if _already_committed(store, kind):
             return
-        stored_top = store.read("blocks").agg(F.max("height").alias("h")).first()["h"]
         store.write_batch({LANDED: batch}, kind="landed")
         txs = spark.read.schema(schemas.BLOCK_TXS).parquet(self.txs_path)
         feed = Feed(store.read(LANDED), txs)
-        new = feed.accepted.join(store.read("blocks").select("height"), "height", "left_anti")
-        lowest = new.agg(F.min("height").alias("h")).first()["h"]
+        # a block is settled while it is the accepted one of its height; one without a price only until it gets one
+        late_prices = store.read("unpriced_blocks").join(J.price_history(store), "day", "left_semi")
+        missing = late_prices.join(store.read("blocks"), ["height", "block_hash"], "left_anti").select("height", "block_hash")
+        known = J.known_blocks(store)
+        settled = known.join(missing, ["height", "block_hash"], "left_anti")
+        lowest = feed.accepted.join(settled, ["height", "block_hash"], "left_anti").agg(F.min("height").alias("h")).first()["h"]
+        stored_top = known.agg(F.max("height").alias("h")).first()["h"]
         if lowest is None:
             # nothing new, or a replayed epoch whose blocks are already stored
             J.aggregate(store, run=self.run)

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinledger.plans import jobs as J
-from coinledger.plans.ledger import Feed, ledger_from
+from coinledger.plans.ledger import Feed, LedgerBuild, ledger_from
 from coinledger.plans.store import LedgerStore
 from coinledger.sources import feed as FD
-from tests.builders import DAY0, EPOCH_DAY0, cb, out, two_block_chain, tx
+from coinledger.streaming.sync import BlockSync
+from tests.builders import DAY0, EPOCH_DAY0, cb, inp, out, two_block_chain, tx
 
 
 def _store(spark):
@@ -135,3 +136,63 @@ def test_first_aggregation_from_explicit_day(spark):
     assert len(rows) == 1
     assert J.aggregate(store).count() == 0
     assert store.read("daily_metrics").count() == 1
+
+
+def _with_unpriced_block():
+    """The two-block chain, then a block of a day without a price."""
+    f = two_block_chain()
+    f.block(2, [tx("late", [cb()], [out(0, 7.0, address="miner")])], EPOCH_DAY0 + 5 * 86400)
+    return f
+
+
+def test_an_unpriced_block_is_quarantined_once_and_taken_when_priced(spark):
+    f = _with_unpriced_block()
+    headers, txs, loads = f.frames(spark)
+    store, feed = _store(spark), Feed(headers, txs)
+    J.load_prices(store, loads)
+    for resume in (True, False, True):
+        J.ingest(store, feed, resume=resume)
+        assert [(r.height, r.reason) for r in store.read("ledger_quarantine").collect()] == [(2, "missing_price")]
+        assert store.read("blocks").count() == 2
+    store.import_marks(spark.createDataFrame([("main", 2, None, None)],
+                                             "parser_name string, last_processed_height int, last_aggregated_day date, updated_at timestamp"))
+    assert J.ingest(store, feed).new_blocks == 0  # the mark stands on a known block
+    f.price(DAY0 + dt.timedelta(days=5), 100)
+    J.load_prices(store, f.frames(spark)[2])
+    assert J.ingest(store, feed, resume=False).new_blocks == 1
+
+
+def test_marks_after_an_empty_feed_and_a_feed_without_prices(spark):
+    headers, txs, loads = two_block_chain().frames(spark)
+    for feed in (Feed(headers.limit(0), txs.limit(0)), Feed(headers, txs)):
+        store = _store(spark)
+        J.ingest(store, feed, run="new")
+        J.aggregate(store, run="new")
+        mark = store.marks().where("parser_name = 'new'").collect()
+        assert [(m.last_processed_height, m.last_aggregated_day) for m in mark] == [(-1, None)]
+
+
+def test_stream_result_does_not_depend_on_the_batches(spark, tmp_path):
+    # height 1 has two competing blocks; the one received first is completed by the second drop
+    f = _with_unpriced_block()
+    f.headers.pop(1)
+    f.txs = [t for t in f.txs if t[0] != 2]
+    early = f.block(1, [tx("a", [cb()], [out(0, 10.0, address="x")]), tx("b", [inp("coinbase", 0)], [out(0, 50.0, address="y")])],
+                    EPOCH_DAY0 + 86400, block_hash="first", received=dt.datetime(2024, 1, 2))
+    other = f.block(1, [tx("c", [cb()], [out(0, 8.0, address="x")])], EPOCH_DAY0 + 86400, block_hash="second", received=dt.datetime(2024, 1, 3))
+    headers, txs, loads = f.frames(spark)
+    store, path = _store(spark), str(tmp_path / "txs")
+    J.load_prices(store, loads)
+    sync = BlockSync(store, path)
+    held_back = (F.col("fetch_id") == early) & (F.col("tx_index") == 1)
+    txs.where(~held_back).write.parquet(path)
+    sync(headers.where(F.col("fetch_id") != 3), 0)
+    assert {r.block_hash for r in store.read("blocks").collect()} == {"h0", "second"} and other > early
+    txs.where(held_back).write.mode("append").parquet(path)
+    sync(headers.where(F.col("fetch_id") == 3), 1)
+    whole = LedgerBuild(Feed(headers, txs), J.price_history(store)).daily_metrics
+    assert _metric_rows(store.read("daily_metrics")) == _metric_rows(whole)
+    rebuilt = store.commits().where("supersedes_from IS NOT NULL").count()
+    sync(headers.limit(0), 2)  # the block without a price is settled
+    assert store.commits().where("supersedes_from IS NOT NULL").count() == rebuilt
+    assert [r.day for r in J.metrics_series(store).collect()] == sorted(r.day for r in whole.collect())
