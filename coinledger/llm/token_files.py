@@ -13,20 +13,23 @@ Spark reaches and a lost executor's attempt leaves nothing behind.
 
 from __future__ import annotations
 
-import json
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 SEQUENCE_LENGTH = 2048
 FILE_TOKENS = 1 << 22
-CACHE_UNITS = 1 << 20
+CACHE_UNITS = 1 << 18
+_MARKS = ".,;:!?*$%&#|"
 _MAGIC = b"ARROW1"  # the last bytes of every Arrow IPC file
 
 
@@ -37,48 +40,58 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+@lru_cache(maxsize=1)
 def encoder(definition: str, dtype: type) -> Callable[[str], bytes]:
     """Encode texts with a tokenizer given as JSON; ids come as the bytes of a ``dtype`` array.
 
     Byte-level tokenizers never join characters across a single space that
     follows and precedes other characters, so the pieces between such spaces
-    are encoded once and remembered, up to ``CACHE_UNITS`` pieces at a time.
+    are encoded once and remembered, about ``CACHE_UNITS`` of them at a time.
+    A Python worker keeps its encoder from one task to the next.
     """
     tokenizer = Tokenizer.from_str(definition)
 
     def whole(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype).tobytes()
 
-    parts = json.loads(definition)
-    split = parts.get("pre_tokenizer") or {}
-    if split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True) or parts.get("normalizer"):
+    split = tokenizer.pre_tokenizer
+    if not isinstance(split, ByteLevel) or split.add_prefix_space or not split.use_regex or tokenizer.normalizer is not None:
         return whole
-    letters, model, known = _byte_letters(), tokenizer.model, {}
+    letters, model, known, words = _byte_letters(), tokenizer.model, {}, {}
+    kind = np.dtype(dtype).char
 
     def letters_only(word: str) -> bytes:
-        return np.array([t.id for t in model.tokenize(word.encode().decode("latin-1").translate(letters))], dtype).tobytes()
+        if word not in words:
+            ids = [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(letters))]
+            words[word] = array(kind, ids).tobytes()
+        return words[word]
 
     def piece(unit: str) -> bytes:
-        word = unit.rstrip(".,;:!?")
-        if not word.isalpha():
-            return whole(" " + unit)
-        if word not in known:
-            known[word] = letters_only(" " + word)
-        # marks after letters are a piece of their own
-        return known[word] + (whole(unit[len(word) :]) if word != unit else b"")
+        """A unit with the space before it: lines of letters and then marks fall into pieces at known places."""
+        out = []
+        for line in (" " + unit).split("\n"):
+            word = line.rstrip(_MARKS)
+            if not word.removeprefix(" " if not out else "").isalpha():
+                return whole(" " + unit)
+            out += [letters_only("\n")] if out else []
+            out.append(letters_only(word))
+            if word != line:
+                out.append(letters_only(line[len(word) :]))
+        return b"".join(out)
 
     def encode(text: str) -> bytes:
         first, *units = text.split(" ")
         try:
             return whole(first) + b"".join([known[u] for u in units])
         except KeyError:
-            if len(known) > CACHE_UNITS:
-                known.clear()
-        if any(not u or u[0].isspace() for u in units) or first[-1:].isspace() or "<|" in text:
+            for cache in (known, words):
+                if len(cache) > CACHE_UNITS:
+                    cache.clear()
+        new = {u for u in units if u not in known}
+        if any(not u or u[0].isspace() for u in new) or first[-1:].isspace() or "<|" in text:
             return whole(text)
-        for unit in units:
-            if unit not in known:
-                known[unit] = piece(unit)
+        for unit in new:
+            known[unit] = piece(unit)
         return whole(first) + b"".join([known[u] for u in units])
 
     return encode
