@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,8 +29,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 SEQUENCE_LENGTH = 2048
 FILE_TOKENS = 1 << 22
-CACHE_UNITS = 1 << 18
-_MARKS = ".,;:!?*$%&#|"
+CACHE_WORDS = 1 << 18
+# how byte-level tokenizers cut a text: English endings, letters, digits, other marks, white space
+_PIECES = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _MAGIC = b"ARROW1"  # the last bytes of every Arrow IPC file
 
 
@@ -44,10 +46,11 @@ def _byte_letters() -> dict[int, str]:
 def encoder(definition: str, dtype: type) -> Callable[[str], bytes]:
     """Encode texts with a tokenizer given as JSON; ids come as the bytes of a ``dtype`` array.
 
-    Byte-level tokenizers never join characters across a single space that
-    follows and precedes other characters, so the pieces between such spaces
-    are encoded once and remembered, about ``CACHE_UNITS`` of them at a time.
-    A Python worker keeps its encoder from one task to the next.
+    Byte-level tokenizers encode each piece of a text on its own, and a single
+    space between other characters always opens a new piece. So the words after
+    such spaces, and the pieces inside them, are encoded once, and the
+    ``CACHE_WORDS`` used last are remembered. A Python worker keeps its encoder
+    from one task to the next.
     """
     tokenizer = Tokenizer.from_str(definition)
 
@@ -57,42 +60,29 @@ def encoder(definition: str, dtype: type) -> Callable[[str], bytes]:
     split = tokenizer.pre_tokenizer
     if not isinstance(split, ByteLevel) or split.add_prefix_space or not split.use_regex or tokenizer.normalizer is not None:
         return whole
-    letters, model, known, words = _byte_letters(), tokenizer.model, {}, {}
-    kind = np.dtype(dtype).char
-
-    def letters_only(word: str) -> bytes:
-        if word not in words:
-            ids = [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(letters))]
-            words[word] = array(kind, ids).tobytes()
-        return words[word]
-
-    def piece(unit: str) -> bytes:
-        """A unit with the space before it: lines of letters and then marks fall into pieces at known places."""
-        out = []
-        for line in (" " + unit).split("\n"):
-            word = line.rstrip(_MARKS)
-            if not word.removeprefix(" " if not out else "").isalpha():
-                return whole(" " + unit)
-            out += [letters_only("\n")] if out else []
-            out.append(letters_only(word))
-            if word != line:
-                out.append(letters_only(line[len(word) :]))
-        return b"".join(out)
+    letters, model, kind = _byte_letters(), tokenizer.model, np.dtype(dtype).char
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
+    @lru_cache(CACHE_WORDS)
+    def piece(text: str) -> bytes:
+        return array(kind, [t.id for t in model.tokenize(text.encode().decode("latin-1").translate(letters))]).tobytes()
+
+    @lru_cache(CACHE_WORDS)
+    def word(text: str) -> bytes:
+        if not text or text[0].isspace():
+            raise ValueError("the space before belongs to a longer run of white space")
+        return b"".join(map(piece, _PIECES.findall(" " + text)))
 
     def encode(text: str) -> bytes:
-        first, *units = text.split(" ")
-        try:
-            return whole(first) + b"".join([known[u] for u in units])
-        except KeyError:
-            for cache in (known, words):
-                if len(cache) > CACHE_UNITS:
-                    cache.clear()
-        new = {u for u in units if u not in known}
-        if any(not u or u[0].isspace() for u in new) or first[-1:].isspace() or "<|" in text:
+        if any(s in text for s in special):
             return whole(text)
-        for unit in new:
-            known[unit] = piece(unit)
-        return whole(first) + b"".join([known[u] for u in units])
+        first, *words = text.split(" ")
+        try:
+            if not first[-1:].isspace():
+                return b"".join([*map(piece, _PIECES.findall(first)), *map(word, words)])
+        except ValueError:
+            pass
+        return b"".join(map(piece, _PIECES.findall(text)))
 
     return encode
 
