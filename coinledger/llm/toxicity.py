@@ -21,9 +21,8 @@ from coinledger.llm.labelled import fit_in_one_task, labelled_sample, with_score
 
 BUCKET_BITS = 20
 SAMPLE_ROWS = 8000
-EPOCHS = 2
+EPOCHS = 4
 ALPHA, BETA, L1, L2 = 2.0, 1.0, 4.0, 0.0
-TOXIC_WEIGHT = 3.0  # toxic texts are rare; each counts as this many
 
 
 class ToxicityModel(NamedTuple):
@@ -71,7 +70,6 @@ def _train(pairs) -> bytes:
         at = np.concatenate([[0], buckets + 1])
         w = weights(at)
         error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - bool(label)
-        error *= TOXIC_WEIGHT if label else 1.0
         grown = n[at] + error * error
         z[at] += error - (np.sqrt(grown) - np.sqrt(n[at])) / ALPHA * w
         n[at] = grown
