@@ -204,7 +204,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest id."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(copies.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(copies["doc_id"]), "left_anti")
+    """``docs`` with one row of each group of near copies; its columns stay as they are.
+
+    The row with the smallest id stays. Rows without an id come last, and rows
+    that share an id are told apart by a digest of their texts, so that each
+    of them is dropped only for its own text.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
+    copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("key")).distinct()
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(row.alias("row"), key.alias("key")).dropDuplicates(["key"])
+    return rows.join(copies.hint("shuffle_hash"), "key", "left_anti").select("row.*")
