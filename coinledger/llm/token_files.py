@@ -1,6 +1,6 @@
 """Token files: documents as token ids in Arrow files of equal-length sequences.
 
-Documents are sorted by id, encoded, closed with an end id and packed end to
+Documents are put in order (by id, or as a training mix has them), encoded, closed with an end id and packed end to
 end into sequences of fixed length. A file is an Arrow IPC file with one
 record batch: fixed-size lists of ids and of mask bits (false: padding at the
 end of the file), and for each sequence the documents that end in it. Lists of
@@ -22,7 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -108,15 +108,27 @@ def _arrow_file(ids: list[int | None], tokens: list[np.ndarray], length: int) ->
     return out.getvalue().to_pybytes()
 
 
+def place_in_folder(file_name: Column) -> Column:
+    """Where a file that Spark wrote stands among those of its folder: by number of its task, then of the file."""
+    number = [F.regexp_extract(file_name, p, 1).try_cast("int") for p in (r"part-(\d+)-", r"-c(\d+)\.")]
+    return F.struct(number[0].alias("task"), number[1].alias("file"))
+
+
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, length: int = SEQUENCE_LENGTH, file_tokens: int = FILE_TOKENS
+    docs: DataFrame,
+    path: str,
+    tokenizer: str,
+    end_id: int = 0,
+    length: int = SEQUENCE_LENGTH,
+    file_tokens: int = FILE_TOKENS,
+    order: tuple[str, ...] = ("doc_id",),
 ) -> None:
-    """Write the tokens of all ``docs`` (``doc_id, text``) in ascending order of id to a new folder.
+    """Write the tokens of all ``docs`` (``doc_id, text``) in ascending ``order`` to a new folder.
 
     ``tokenizer`` is the path of a definition of the tokenizers library; null
-    texts count as empty and give the end id alone. Rows with equal ids stay
-    together in the order of their texts; rows without an id come first. A
-    file holds whole documents, about ``file_tokens`` tokens.
+    texts count as empty and give the end id alone. Rows that are equal in the
+    columns of ``order`` stay together in the order of their texts; nulls come
+    first. A file holds whole documents, about ``file_tokens`` tokens.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -137,8 +149,8 @@ def write_token_files(
         if ids:
             yield _row(_arrow_file(ids, tokens, length))
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    files = ordered.mapInArrow(run, "file binary").select(F.col("file").cast("string"))
+    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order, "text")
+    files = ordered.select("doc_id", "text").mapInArrow(run, "file binary").select(F.col("file").cast("string"))
     # the writer ends each record with a separator of our choice: the closing bytes of the format
     files.write.option("maxRecordsPerFile", 1).option("lineSep", _MAGIC.decode()).text(path)
 
@@ -171,8 +183,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     found = spark.read.format("binaryFile").load(path).where(F.col("length") > 0).select("path", "content")
     rows = found.mapInArrow(run, "file string, doc_id long, begin long, n_tokens long, ids_crc32 long").checkpoint()
-    # one row for each file; files follow one another by the ids they hold
-    files = rows.groupBy("file").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.sum("n_tokens").alias("held"))
-    before = Window.orderBy(F.col("low").asc_nulls_first(), F.col("high").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("held"))  # one row for each file
+    before = Window.orderBy(place_in_folder(F.col("file"))).rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("file", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("offset"))
     return rows.join(offsets, "file").select("doc_id", (F.col("offset") + F.col("begin")).alias("start"), "n_tokens", "ids_crc32")

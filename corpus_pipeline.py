@@ -9,13 +9,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coinledger.llm import queries as Q
 from coinledger.llm.decontaminate import without_contamination
 from coinledger.llm.mixing import mixed, repeating_weights
 from coinledger.llm.quality import score_quality
 from coinledger.llm.simhash import without_near_duplicates
-from coinledger.llm.token_files import read_token_files, write_token_files
+from coinledger.llm.token_files import place_in_folder, read_token_files, write_token_files
 from coinledger.plans.workspace import new_run_dir
 
 
@@ -41,9 +42,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the documents as token files and describe what they hold."""
+    """Write the documents as token files in training order and describe what they hold.
+
+    ``docs`` is read from the Parquet files of the mix, whose order is the training order.
+    """
     path = new_run_dir(spark, "corpus-tokens")
-    write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], Q.TOKENIZER))
+    placed = docs.select("doc_id", "text", place_in_folder(F.col("_metadata.file_name")).alias("file"), F.col("_metadata.row_index").alias("row"))
+    write_token_files(placed, path, os.path.join(os.environ["TOKENIZER_DIR"], Q.TOKENIZER), order=("file", "row"))
     return read_token_files(spark, path)
 
 

@@ -6,10 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from coinledger.llm import chat, decontaminate, exact_dedup, main_text, mixing, personal_data, quality, simhash, token_files, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, size long"
@@ -123,6 +125,23 @@ def test_token_files_round_trip(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_token_files_keep_a_given_order(spark, docs, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    placed = docs.where("doc_id < 100").withColumn("place", -F.col("doc_id"))
+    token_files.write_token_files(placed, str(tmp_path / "out"), path, length=64, file_tokens=500, order=("place",))
+    got = token_files.read_token_files(spark, str(tmp_path / "out")).orderBy("start").collect()
+    assert [r.doc_id for r in got] == sorted((r.doc_id for r in placed.collect()), reverse=True)
+
+
+def test_pipeline_writes_tokens_in_training_order(spark, docs, tmp_path):
+    mix = corpus_pipeline.mix_sources(spark, docs, "")
+    mix.write.parquet(str(tmp_path / "mix"))
+    files = sorted((tmp_path / "mix").glob("part-*.parquet"))
+    order = [i for f in files for i in pq.read_table(f)["doc_id"].to_pylist()]
+    got = corpus_pipeline.write_tokens(spark, spark.read.parquet(str(tmp_path / "mix")), "").orderBy("start").collect()
+    assert [r.doc_id for r in got] == order and len(set(order)) < len(order)
+
+
 def test_fingerprints_and_groups_equal_brute_force(spark, docs):
     rng, rows = random.Random(8), []
     for i in range(40):
@@ -150,7 +169,16 @@ def test_fingerprints_and_groups_equal_brute_force(spark, docs):
     assert len(got) == len(all_rows)
     assert {r.doc_id: (r.fingerprint % (1 << 64), r.component_id) for r in got} == {d: (p, root[d]) for d, p in prints.items()}
     kept = simhash.without_near_duplicates(table)
-    assert {r.doc_id for r in kept.collect()} == set(root.values()) and kept.columns == table.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root.values())) and kept.columns == table.columns
+
+
+def test_rows_that_share_an_id_or_have_none_are_dropped_for_their_own_text(spark):
+    rng = random.Random(9)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    rows = [(1, a), (7, a), (7, b), (7, b), (None, a), (None, c), (None, c), (3, d), (None, d)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (7, b), (None, c), (3, d)], key=str)
+    assert simhash.without_near_duplicates(kept.limit(0)).count() == 0
 
 
 def test_dense_fingerprints_stay_connected():
