@@ -86,7 +86,6 @@ def _materialize(build: LedgerBuild) -> None:
     The nested transaction rows are not copied: they are re-read from the
     immutable feed, with only the columns each table needs.
     """
-    shared_dir(build.feed.headers.sparkSession)
     build.__dict__["blocks"] = build.blocks.checkpoint()
     build.__dict__["unpriced_blocks"] = build.unpriced_blocks.checkpoint()
     build.__dict__["outputs"] = build.outputs.checkpoint()
@@ -118,15 +117,15 @@ def ingest(
     mark = _mark(store, run)
     h = -1 if mark is None else int(mark["last_processed_height"])
     if resume and h >= 0:
-        bad = check_resume_point(store, feed, run).where(~F.col("status").isin("ok", "skipped")).first()
+        bad = check_resume_point(store, feed.between(h, h), run).where(~F.col("status").isin("ok", "skipped")).first()
         if bad is not None:
             raise ResumeError(f"run {run!r}: {bad['status']} at height {bad['height']}")
-    tip_row = FX.chain_tip(feed.fetches).first()
-    tip = tip_row["tip"] if tip_row is not None else None
     first = start if start is not None else 0
     lo = max(h + 1, first) if resume and not supersede else first
-    hi = tip if end is None else (end if tip is None else min(end, tip))
-    if tip is None or hi is None or lo > hi:
+    shared_dir(store.spark)
+    taken = feed.between(lo, end)
+    taken.__dict__["fetches"] = taken.fetches.checkpoint()
+    if FX.chain_tip(taken.fetches).first()["tip"] is None:
         if move_mark and mark is None:
             store.write_batch({"parser_state": _marks_after(store, run)}, kind="marks")
         return IngestResult(0, h, None)
@@ -140,7 +139,7 @@ def ingest(
             stored.spends.where(below),
             stored.unpriced.where(F.col("height") < F.lit(lo)),
         )
-    build = LedgerBuild(feed, price_history(store), start=lo, end=hi, stored=stored)
+    build = LedgerBuild(taken, price_history(store), stored=stored)
     _materialize(build)
     summary = build.blocks.agg(F.count(F.lit(1)).alias("n"), F.max("height").alias("top")).first()
     new_blocks, top = int(summary["n"]), summary["top"]

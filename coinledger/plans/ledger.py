@@ -42,6 +42,20 @@ class Feed:
         """Read ``block_headers`` and ``block_txs`` Parquet tables from ``directory``."""
         return cls(FD.read_raw(spark, directory, "block_headers"), FD.read_raw(spark, directory, "block_txs"))
 
+    def between(self, start: int | None, end: int | None) -> "Feed":
+        """The fetches of heights ``start`` to ``end`` (inclusive, either optional).
+
+        Header and transaction rows both carry the height of their fetch, so
+        the range reaches both Parquet scans as a pushed filter: an incremental
+        run skips the row groups of heights it does not take.
+        """
+        headers, txs = self.headers, self.txs
+        if start is not None:
+            headers, txs = (rows.where(F.col("height") >= F.lit(start)) for rows in (headers, txs))
+        if end is not None:
+            headers, txs = (rows.where(F.col("height") <= F.lit(end)) for rows in (headers, txs))
+        return self if start is None and end is None else Feed(headers, txs)
+
     @cached_property
     def fetches(self) -> DataFrame:
         return FX.block_feed_read(self.headers, self.txs)
@@ -80,10 +94,8 @@ class LedgerBuild:
         end: int | None = None,
         stored: StoredLedger | None = None,
     ):
-        self.feed = feed
+        self.feed = feed.between(start, end)
         self.prices = prices.select("day", "price_usd")
-        self.start = start
-        self.end = end
         self.stored = stored
 
     # ------------------------------------------------------------ blocks
@@ -92,10 +104,6 @@ class LedgerBuild:
     def candidate_blocks(self) -> DataFrame:
         """Accepted blocks in range that are not stored yet."""
         blocks = self.feed.accepted
-        if self.start is not None:
-            blocks = blocks.where(F.col("height") >= F.lit(self.start))
-        if self.end is not None:
-            blocks = blocks.where(F.col("height") <= F.lit(self.end))
         if self.stored is not None:
             blocks = blocks.join(self.stored.blocks.select("height"), "height", "left_anti")
         return blocks
@@ -122,24 +130,9 @@ class LedgerBuild:
         """Whether block lists are small enough to broadcast (checked on the header rows)."""
         return self.feed.headers.count() <= BROADCAST_BLOCKS_MAX_ROWS
 
-    @cached_property
-    def txs_in_range(self) -> DataFrame:
-        """Transaction rows of the height range.
-
-        Each row carries its fetch's height, so the range reaches the Parquet
-        scan as a pushed filter: an incremental run skips the row groups of
-        heights it does not take instead of reading the whole feed.
-        """
-        txs = self.feed.txs
-        if self.start is not None:
-            txs = txs.where(F.col("height") >= F.lit(self.start))
-        if self.end is not None:
-            txs = txs.where(F.col("height") <= F.lit(self.end))
-        return txs
-
     @cached_property
     def block_txs(self) -> DataFrame:
-        return FL.block_transactions(self.txs_in_range, self.blocks, self.broadcast_blocks)
+        return FL.block_transactions(self.feed.txs, self.blocks, self.broadcast_blocks)
 
     @cached_property
     def malformed(self) -> DataFrame:
@@ -215,7 +208,7 @@ class LedgerBuild:
     def quarantine(self) -> DataFrame:
         """Every rejected transaction or input of this build with its reason."""
         unpriced_txs = (
-            FL.block_transactions(self.txs_in_range, self.unpriced_blocks, self.broadcast_blocks)
+            FL.block_transactions(self.feed.txs, self.unpriced_blocks, self.broadcast_blocks)
             .select(
                 F.col("block_height").alias("height"), "tx_index", "txid",
                 F.lit(None).cast("int").alias("vin"), F.lit("missing_price").alias("reason"),

@@ -124,14 +124,11 @@ class LedgerStore:
             .option("basePath", self._path(name))
             .parquet(self._path(name))
         )
-        commits = F.broadcast(self.commits().select("batch", "seq", "supersedes_from"))
-        rows = rows.join(commits.select("batch", "seq"), "batch")
+        later = Window.orderBy("seq").rangeBetween(1, Window.unboundedFollowing)
+        hidden_from = F.min("supersedes_from").over(later)  # the lowest height that a later batch replaced
+        rows = rows.join(F.broadcast(self.commits().select("batch", "seq", hidden_from.alias("hidden_from"))), "batch")
         if height_col is not None:
-            marks = commits.where(F.col("supersedes_from").isNotNull()).select(
-                F.col("seq").alias("by_seq"), F.col("supersedes_from")
-            )
-            hidden = (F.col("seq") < F.col("by_seq")) & (F.col(height_col) >= F.col("supersedes_from"))
-            rows = rows.join(F.broadcast(marks), hidden, "left_anti")
+            rows = rows.where(F.col("hidden_from").isNull() | (F.col(height_col) < F.col("hidden_from")))
         if key is not None:
             order = [F.col(c).desc() for c in LATEST_BY.get(name, ())] + [F.col("seq").desc()]
             latest = Window.partitionBy(*key).orderBy(*order)
