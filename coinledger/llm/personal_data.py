@@ -2,12 +2,18 @@
 
 E-mail addresses, IPv4 addresses, card numbers and phone numbers are found by
 pattern in every whole text. Taking them out may not be enough: a name that
-stands beside the same address again and again still tells whose it is. So the
-words around each entity are counted over the whole corpus. How much a term
-discloses about an entity is the share of the entity's information content
-that the term carries (their pointwise mutual information over the entity's
-own). Terms beyond a threshold, in enough different contexts to be evidence,
-are sanitised beside the entity like the entity itself.
+shares documents with the same address again and again still tells whose it is.
+So the documents that hold both a term and an entity are counted over the whole
+corpus. How much a term discloses about an entity is the share of the entity's
+information content that the term carries (their pointwise mutual information
+over the entity's own). Terms beyond a threshold, in enough different documents
+to be evidence, are sanitised like the entity itself wherever they stand in the
+documents that hold it.
+
+Copies of a document are no further evidence, or every rare word of a copied
+text would disclose what stands in it. So documents are compared by min-hashes
+of their word sequences: the number of different values among a pair's
+documents, averaged over several hashes, tells how many unlike ones there are.
 
 Null texts count as empty and hold nothing.
 """
@@ -15,20 +21,22 @@ Null texts count as empty and hold nothing.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone", "term")
-NEAR_WORDS = 5
 MIN_CONTEXTS = 3
 DISCLOSURE = 0.9
 BROADCAST_TERMS = 200_000
+SEQUENCE_WORDS = 3
+MIN_HASHES = 16
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -41,9 +49,11 @@ _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 SPANS = "array<struct<kind:string,start:long,end:long>>"
-_FOUND = f"doc_id long, spans {SPANS}, near array<struct<entity:long,context:long,term:string,start:long,end:long>>"
+_FOUND = f"doc_id long, spans {SPANS}, entities array<long>, text string"
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-_NEAR = pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("term", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+_WORDS = "row long, words array<struct<term:string,start:long,end:long>>, sketch array<long>"
+_FACTORS = np.random.default_rng(7).integers(1 << 62, size=(MIN_HASHES + SEQUENCE_WORDS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -78,65 +88,98 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _nearby(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
-    """The words close to each entity, outside every entity; ``context`` tells the surroundings apart."""
-    if not found:
-        return []
-    covered = sorted((s, e) for _, s, e in found)
-    starts, words = [s for s, _ in covered], []
-    reach = [covered[0][1]]
-    for _, e in covered[1:]:
+def _free_words(text: str) -> list[re.Match]:
+    """The words of a text outside every entity."""
+    covered = sorted((s, e) for _, s, e in entities(text))
+    starts, reach, words = [s for s, _ in covered], [0], []
+    for _, e in covered:
         reach.append(max(reach[-1], e))
     for m in _WORD.finditer(text):
-        i = bisect_left(starts, m.end()) - 1
-        if i < 0 or reach[i] <= m.start():
+        if reach[bisect_left(starts, m.end())] <= m.start():
             words.append(m)
-    ends, near = [m.end() for m in words], []
-    for kind, start, end in found:
-        i = bisect_right(ends, start)
-        around = words[max(i - NEAR_WORDS, 0) : i + NEAR_WORDS]
-        entity = xxhash.xxh64_intdigest(f"{kind}:{text[start:end].lower()}".encode("utf-8", "surrogatepass")) >> 1
-        context = crc32(" ".join(m[0] for m in around).encode("utf-8", "surrogatepass"))
-        near += [{"entity": entity, "context": context, "term": m[0], "start": m.start(), "end": m.end()} for m in around]
-    return near
+    return words
+
+
+def _sketch(words: list[str]) -> np.ndarray:
+    """Min-hashes of the word sequences; two texts share each with a chance equal to the share of sequences they have in common."""
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words] + [0] * (SEQUENCE_WORDS - 1), np.uint64)
+    n = max(len(words) - SEQUENCE_WORDS + 1, 1)
+    sequences = sum(hashes[i : i + n] * _FACTORS[i] for i in range(SEQUENCE_WORDS))
+    sequences ^= sequences >> np.uint64(32)
+    return np.array([(((sequences * f) >> np.uint64(1)).min()) for f in _FACTORS[SEQUENCE_WORDS:]], np.int64)
 
 
 def _scan(docs: DataFrame) -> DataFrame:
+    """Each document's spans and entities (hashes), and its text if it has any."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, near = [], []
+            spans, keys, texts = [], [], []
             for value in batch.column("text"):
                 text = value.as_py() or ""
                 found = entities(text)
                 spans.append([{"kind": k, "start": s, "end": e} for k, s, e in found])
-                near.append(_nearby(text, found))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(spans, pa.list_(_SPAN)), pa.array(near, pa.list_(_NEAR))], ["doc_id", "spans", "near"])
+                keys.append(list({xxhash.xxh64_intdigest(f"{k}:{text[s:e].lower()}") >> 1 for k, s, e in found}))
+                texts.append(text if found else None)
+            columns = [batch.column("doc_id"), pa.array(spans, pa.list_(_SPAN)), pa.array(keys, pa.list_(pa.int64())), pa.array(texts, pa.string())]
+            yield pa.record_batch(columns, ["doc_id", "spans", "entities", "text"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _FOUND)
 
 
-def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """``(entity, term)`` pairs in which the term gives away ``DISCLOSURE`` or more of the entity.
+def _words(texts: DataFrame) -> DataFrame:
+    """The words outside every entity of each text (``row, text``), with their places, and the text's sketch."""
 
-    ``near`` has ``entity, context, term`` for each word beside an entity.
-    All probabilities are shares of the words of the whole corpus: a term that
-    is as common elsewhere discloses nothing.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, value in zip(batch.column("row"), batch.column("text")):
+                found = _free_words(value.as_py())
+                terms = [m[0] for m in found]
+                places = [pa.array([m.start() for m in found], pa.int64()), pa.array([m.end() for m in found], pa.int64())]
+                words = pa.StructArray.from_arrays([pa.array(terms, pa.string()), *places], ["term", "start", "end"])
+                columns = [pa.array([row.as_py()], pa.int64()), pa.ListArray.from_arrays([0, len(found)], words), pa.array([_sketch(terms)], pa.list_(pa.int64()))]
+                yield pa.record_batch(columns, ["row", "words", "sketch"])
+
+    return texts.select("row", "text").mapInArrow(run, _WORDS)
+
+
+def _disclosed(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``row`` and ``terms``: the terms in each document that give away ``DISCLOSURE`` or more of an entity in it.
+
+    All probabilities are shares of the documents of the whole corpus: a term
+    that is as common elsewhere discloses nothing. One document more than there
+    are is counted, so that an entity that all of them hold has some content.
     """
-    by_context = near.groupBy("entity", "term", "context").agg(F.count(F.lit(1)).alias("n"))
-    pairs = by_context.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("together"))
-    pairs = pairs.where(F.col("contexts") >= MIN_CONTEXTS).checkpoint()
-    terms = pairs.select("term").distinct()
-    words = docs.select(F.explode(F.split(F.lower("text"), _BETWEEN_WORDS)).alias("term")).where("term != ''")
-    if terms.count() <= BROADCAST_TERMS:
-        counts = words.join(F.broadcast(terms), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    holders = found.select("row", F.explode("entities").alias("entity"))
+    sizes = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("seen")).where(F.col("seen") >= MIN_CONTEXTS).checkpoint()
+    repeated = holders.join(sizes, "entity").groupBy("row").agg(F.collect_list("entity").alias("entities")).checkpoint()
+    words = _words(found.join(repeated.select("row"), "row"))
+    terms = F.array_distinct(F.transform("words", lambda w: F.lower(w.term)))
+    held = words.select("row", "sketch", terms.alias("terms")).join(repeated, "row").checkpoint()
+    together = held.select("row", "sketch", "terms", F.explode("entities").alias("entity")).select("row", "sketch", "entity", F.explode("terms").alias("term"))
+
+    pairs = together.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= MIN_CONTEXTS).checkpoint()
+    wanted = pairs.select("term").distinct()
+    everywhere = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), _BETWEEN_WORDS))).alias("term"))
+    if wanted.count() <= BROADCAST_TERMS:
+        counts = everywhere.join(F.broadcast(wanted), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     else:
-        counts = words.groupBy("term").agg(F.count(F.lit(1)).alias("n")).join(terms, "term", "left_semi")
-    total = docs.agg(F.sum(F.length("text"))).first()[0] or 1
-    sizes = near.groupBy("entity").agg(F.count(F.lit(1)).alias("seen"))
-    information = -F.log2(F.col("seen") / F.lit(float(total)))
+        counts = everywhere.groupBy("term").agg(F.count(F.lit(1)).alias("n")).join(wanted, "term", "left_semi")
+    information = -F.log2(F.col("seen") / F.lit(found.count() + 1.0))
     given_term = F.least(F.col("together") / F.col("n"), F.lit(1.0))
     disclosed = 1 + F.log2(given_term) / information
-    return pairs.join(counts, "term").join(sizes, "entity").where(disclosed >= DISCLOSURE).select("entity", "term")
+    telling = pairs.join(counts, "term").join(sizes, "entity").where(disclosed >= DISCLOSURE).select("entity", "term")
+
+    cases = together.join(telling, ["entity", "term"]).checkpoint()
+    unlike = (
+        cases.select("entity", "term", F.posexplode("sketch").alias("hash", "value"))
+        .groupBy("entity", "term", "hash")
+        .agg(F.count_distinct("value").alias("contexts"))
+        .groupBy("entity", "term")
+        .agg(F.avg("contexts").alias("contexts"))
+        .where(F.round("contexts") >= MIN_CONTEXTS)
+    )
+    return cases.join(unlike, ["entity", "term"]).groupBy("row").agg(F.collect_set("term").alias("terms"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -144,16 +187,17 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     Spans are ordered by kind as in ``KINDS`` and then by place. Kinds are
     found independently of each other and may overlap; spans of one kind do
-    not. Spans of kind ``term`` are words that disclose an entity beside them.
+    not. Spans of kind ``term`` are words that disclose an entity of the same document.
     """
     found = _scan(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    near = found.select("row", F.inline("near")).withColumn("term", F.lower("term"))
+    disclosed = _disclosed(docs, found).checkpoint()
+    telling = F.filter("words", lambda w: F.array_contains("terms", F.lower(w.term)))
     terms = (
-        near.join(disclosing_terms(docs, near), ["entity", "term"])
-        .groupBy("row")
-        .agg(F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("terms"))
+        _words(found.join(disclosed.select("row"), "row"))
+        .join(disclosed, "row")
+        .select("row", F.transform(telling, lambda w: F.struct(F.lit("term").alias("kind"), w.start.alias("start"), w.end.alias("end"))).alias("terms"))
     )
-    return found.join(terms, "row", "left").select(
+    return found.select("row", "doc_id", "spans").join(terms, "row", "left").select(
         "doc_id", F.concat("spans", F.coalesce("terms", F.array().cast(SPANS))).alias("spans")
     )
 

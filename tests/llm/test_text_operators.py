@@ -250,6 +250,22 @@ def test_personal_data_and_disclosing_terms(spark, docs):
     assert all(got[d] == [] for d in (100, 101, 102, 103))
 
 
+def test_terms_disclose_an_entity_anywhere_in_its_documents(spark):
+    # names and addresses are made up for the test
+    rng = random.Random(7)
+    other = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    rows = [(i, f"Quellmar {other(40)} q.m@mail.example.com {other(30)} and quellmar, {other(5)}") for i in range(4)]
+    rows += [(i, f"Nothing of Brimwick {other(30)} and") for i in range(10, 40)]
+    rows += [(i, f"Brimwick {other(20)} b.w@mail.example.com {other(20)}") for i in range(40, 44)]
+    copied = other(120).split()
+    rows += [(i, " ".join([*copied[: i - 50], "changed", *copied[i - 49 :], "c.p@mail.example.com"])) for i in range(50, 56)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    text = dict(rows)
+    got = {r.doc_id: [text[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "term"] for r in personal_data.personal_data(table).collect()}
+    assert all(got[i] == ["Quellmar", "quellmar"] for i in range(4))
+    assert not any(got[i] for i in got if i >= 4)
+
+
 def test_main_text_of_unseen_layouts(spark):
     # invented pages
     long = "A sentence that goes on for a while, with commas and some more words in it."
