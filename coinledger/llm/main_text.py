@@ -8,7 +8,9 @@ neighbouring labels; Viterbi decoding gives the best labels of a whole page.
 
 The field is trained on labelled pages. Where nobody has labelled any, pages
 label themselves: what stands in an article or main element is main text,
-unless a navigation, notice, form or the like holds it. To make the field
+unless a navigation, notice, form or the like holds it. What stands around the
+page's article does not count against it: many sites wrap whole pages in a form
+or in an element named after its sidebar. To make the field
 read other clues too, each page is also shown with its element names hidden,
 and with the rest moved inside the article.
 
@@ -77,11 +79,33 @@ def _kind(tag: str, attributes: str) -> str:
     return "main" if tag in _MAIN_TAGS or names & _MAIN_NAMES else ""
 
 
+def _clear_wrappers(blocks: list[tuple[str, list[list[str]], int]]) -> None:
+    """Take "rest" off the elements around the page's article, and off those around the whole page.
+
+    The article is the article or main element with the most text. On pages
+    without any it is an element with a telling name and half of the text.
+    """
+    sizes: dict[int, int] = {}
+    tagged, named = [], []
+    for text, path, _ in blocks:
+        for element in path:
+            sizes[id(element)] = sizes.get(id(element), 0) + len(text)
+        for found, there in ((tagged, [tag in _MAIN_TAGS for tag, _ in path]), (named, [kind == "main" for _, kind in path])):
+            if True in there:
+                found.append(path[: there.index(True) + 1])
+    whole = sum(len(text) for text, _, _ in blocks)
+    articles = tagged or [path for path in named if 2 * sizes[id(path[-1])] >= whole]
+    around = max(articles, key=lambda path: sizes[id(path[-1])], default=[])
+    for element in [*around, *(e for e in (blocks[0][1] if blocks and not tagged else []) if sizes[id(e)] == whole)]:
+        if element[1] == "rest":
+            element[1] = "main" if element[0] in _MAIN_TAGS else ""
+
+
 def page_blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space joined."""
     page = page or ""
-    blocks: list[Block] = []
-    path: list[tuple[str, str]] = []
+    blocks: list[tuple[str, list[list[str]], int]] = []
+    path: list[list[str]] = []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -95,7 +119,7 @@ def page_blocks(page: str | None) -> list[Block]:
         nonlocal linked, in_link
         joined = _SPACE.sub(" ", html.unescape("".join(parts))).strip() if parts else ""
         if joined:
-            blocks.append(Block(joined, tuple(path), linked))
+            blocks.append((joined, path[:], linked))
         parts.clear()
         linked, in_link = 0, False
 
@@ -120,11 +144,12 @@ def page_blocks(page: str | None) -> list[Block]:
         elif name not in _VOID and not tag["rest"].endswith("/"):
             if path and (path[-1][0] == "p" or path[-1][0] == name in ("li", "dt", "dd", "tr", "td", "th", "option")):
                 path.pop()
-            page_header = name == "header" and all(kind != "main" for _, kind in path)
-            path.append((name, "rest" if page_header else _kind(name, tag["rest"])))
+            page_header = name == "header" and all(kind != "main" and element not in _MAIN_TAGS for element, kind in path)
+            path.append([name, "rest" if page_header else _kind(name, tag["rest"])])
     text(len(page))
     close()
-    return blocks
+    _clear_wrappers(blocks)
+    return [Block(joined, tuple(map(tuple, around)), linked) for joined, around, linked in blocks]
 
 
 def _number(feature: str) -> int:

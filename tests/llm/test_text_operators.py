@@ -286,3 +286,18 @@ def test_main_text_of_unseen_layouts(spark):
     assert got[100] == f"{long}\nSecond & last"
     assert got[101] == got[102] == got[103] == ""
     assert main_text.extract_main_text(pages.limit(0), main_text.fit_main_text(pages.limit(0))).count() == 0
+
+
+def test_wrappers_of_a_whole_page_leave_its_article_main(spark):
+    # invented pages
+    long = "A sentence that goes on for a while, with commas and some more words in it."
+    comments = "<section class=comments><article class=comment><p>Nice!</article></section>"
+    inner = f"<nav><a href=a>Home</a></nav><article><h1>Title</h1><p>{long}<p>{long}{comments}</article><aside><article>Read on</article></aside>"
+    wrapped = [f"<form action=a>{inner}</form>", f"<body class='has-sidebar'>{inner}</body>", f"<div class=with-comments>{inner}</div>"]
+    for page in [inner, *wrapped]:
+        assert main_text.own_labels(main_text.page_blocks(page)) == [0, 1, 1, 1, 0, 0]
+    pages = spark.createDataFrame([(i, wrapped[i % 3]) for i in range(30)], "page_id long, html string")
+    unnamed = spark.createDataFrame([(50, f"<form><div class=menu><a href=a>Home</a></div><div class=post><p>{long}<p>{long}</div></form>")], pages.schema)
+    got = main_text.extract_main_text(pages.unionByName(unnamed), main_text.fit_main_text(pages)).collect()
+    assert {r.text for r in got if r.page_id < 50} == {f"Title\n{long}\n{long}"}
+    assert {r.text for r in got if r.page_id == 50} == {f"{long}\n{long}"}
