@@ -12,7 +12,9 @@ unless a navigation, notice, form or the like holds it. What stands around the
 page's article does not count against it: many sites wrap whole pages in a form
 or in an element named after its sidebar. To make the field
 read other clues too, each page is also shown with its element names hidden,
-and with the rest moved inside the article.
+and with the rest moved inside the article. If no page has labels of either
+kind, the field keeps every block that no navigation, notice, form or the like
+holds.
 
 Null and empty pages have no blocks and give the empty text.
 """
@@ -177,11 +179,9 @@ def _features(block: Block, hidden: bool = False, inside: bool = False) -> list[
 
 
 def own_labels(blocks: list[Block]) -> list[int] | None:
-    """Labels a page gives its own blocks (1: main); nothing for pages without an article or main element."""
-    tags = [{tag for tag, _ in b.path} for b in blocks]
-    if not any(t & _MAIN_TAGS for t in tags):
-        return None
-    return [int(bool(t & _MAIN_TAGS) and "rest" not in {k for _, k in b.path}) for t, b in zip(tags, blocks)]
+    """Labels a page gives its own blocks (1: main); nothing for pages without main text in an article or main element."""
+    labels = [int(any(tag in _MAIN_TAGS for tag, _ in b.path) and all(kind != "rest" for _, kind in b.path)) for b in blocks]
+    return labels if any(labels) else None
 
 
 class Field(NamedTuple):
@@ -225,6 +225,9 @@ def fit_field(pages: list[tuple[str | None, list[int] | None]]) -> Field:
         shown.append(([_features(b) for b in blocks], labels))
         shown.append(([_features(b, hidden=True) for b in blocks], labels))
         shown.append(([_features(b, inside=not label) for b, label in zip(blocks, labels)], labels))
+    if not shown:
+        field.features[_number("any")] += 1
+        field.features[_number("rest around")] -= 2
     order = np.random.default_rng(5)
     for epoch in range(EPOCHS):
         for i in order.permutation(len(shown)):
@@ -251,12 +254,20 @@ def decode(field: Field, features: list[list[int]]) -> list[int]:
 
 
 def fit_main_text(pages: DataFrame, max_pages: int = SAMPLE_PAGES) -> Field:
-    """Train on at most ``max_pages`` pages of ``pages`` (``page_id, html``), chosen by a hash of their id.
+    """Train on at most ``max_pages`` pages of ``pages`` (``page_id, html``) that have labels, chosen by a hash of their id.
 
-    A column ``labels`` (array, one number for each block) is used where it is there.
+    A column ``labels`` (array, one number for each block) is used where it is there. Other pages must label themselves.
     """
+
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            given = [value.as_py() for value in batch.column("labels")]
+            yield batch.filter(pa.array([bool(g if g is not None else own_labels(page_blocks(h.as_py()))) for g, h in zip(given, batch.column("html"))], pa.bool_()))
+
     labels = F.col("labels") if "labels" in pages.columns else F.lit(None).cast("array<int>")
-    chosen = pages.where("html != ''").orderBy(F.xxhash64("page_id"), "page_id").select("html", labels.alias("labels")).limit(max_pages)
+    able = pages.where("html != ''").select(F.xxhash64("page_id").alias("place"), F.col("page_id").cast("string").alias("page_id"), "html", labels.cast("array<int>").alias("labels"))
+    able = able.where(F.col("labels").isNotNull() | F.col("html").rlike("(?i)<(article|main)"))
+    chosen = able.mapInArrow(labelled, able.schema).orderBy("place", "page_id").select("html", "labels").limit(max_pages)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in batch.to_pylist()]
@@ -264,7 +275,7 @@ def fit_main_text(pages: DataFrame, max_pages: int = SAMPLE_PAGES) -> Field:
         yield pa.record_batch([pa.array([np.concatenate([field.pairs.ravel(), field.features]).tobytes()], pa.binary())], ["field"])
 
     row = chosen.coalesce(1).mapInArrow(run, "field binary").first()
-    if row is None:  # no pages, no task
+    if row is None:  # no such pages, no task
         return fit_field([])
     stored = np.frombuffer(row["field"])
     return Field(stored[4:], stored[:4].reshape(2, 2))

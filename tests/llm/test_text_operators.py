@@ -301,3 +301,15 @@ def test_wrappers_of_a_whole_page_leave_its_article_main(spark):
     got = main_text.extract_main_text(pages.unionByName(unnamed), main_text.fit_main_text(pages)).collect()
     assert {r.text for r in got if r.page_id < 50} == {f"Title\n{long}\n{long}"}
     assert {r.text for r in got if r.page_id == 50} == {f"{long}\n{long}"}
+
+
+def test_pages_without_labels_keep_their_text(spark):
+    # invented pages
+    long = "A sentence that goes on for a while, with commas and some more words in it."
+    old = [(i, f"<div class=menu><a href=a>Home</a></div><table><tr><td>{long}<p>{long}</table><div class=footer>Site</div>") for i in range(60)]
+    plain = spark.createDataFrame(old, "page_id long, html string")
+    got = main_text.extract_main_text(plain, main_text.fit_main_text(plain)).collect()
+    assert {r.text for r in got} == {f"{long}\n{long}"}
+    rare = spark.createDataFrame([(100, f"<nav>Home</nav><article><p>{long}</article><footer>Site</footer>")], plain.schema)
+    taught = main_text.fit_main_text(plain.unionByName(rare), max_pages=1)
+    assert np.array_equal(taught.features, main_text.fit_main_text(rare).features) and taught.pairs.any()
