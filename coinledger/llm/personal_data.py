@@ -215,3 +215,21 @@ def sanitised(text: str, spans: list[tuple[str, int, int]]) -> str:
             out += [text[reach:start], f"[{kind.upper()}]"]
         reach = max(reach, end)
     return "".join([*out, text[reach:]])
+
+
+def without_personal_data(docs: DataFrame) -> DataFrame:
+    """``docs`` with each text sanitised: personal data and what discloses it replaced by its kind. Null texts stay null."""
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).checkpoint()
+    found = personal_data(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
+    name, at = "spans", docs.columns.index("text")
+    while name in docs.columns:
+        name += "_"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, spans = batch.columns
+            texts = [t and sanitised(t, [(s["kind"], s["start"], s["end"]) for s in found]) for t, found in zip(columns[at].to_pylist(), spans.to_pylist())]
+            columns[at] = pa.array(texts, columns[at].type)
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
+
+    return rows.join(found, F.col("row") == F.col("doc_id")).select("doc.*", F.col("spans").alias(name)).mapInArrow(run, docs.schema)

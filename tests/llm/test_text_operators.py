@@ -313,3 +313,15 @@ def test_pages_without_labels_keep_their_text(spark):
     rare = spark.createDataFrame([(100, f"<nav>Home</nav><article><p>{long}</article><footer>Site</footer>")], plain.schema)
     taught = main_text.fit_main_text(plain.unionByName(rare), max_pages=1)
     assert np.array_equal(taught.features, main_text.fit_main_text(rare).features) and taught.pairs.any()
+
+
+def test_documents_without_personal_data(spark):
+    # names and addresses are made up for the test
+    rng = random.Random(8)
+    rows = [(i % 2 or None, f"Quellmar {prose(rng, 30)} q.m@mail.example.com {prose(rng, 30)}", i) for i in range(5)] + [(1, None, 5), (1, "", 6), (1, prose(rng, 500), 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans int")
+    clean = personal_data.without_personal_data(docs)
+    got = {r.spans: (r.doc_id, r.text) for r in clean.collect()}
+    assert clean.schema == docs.schema and len(got) == len(rows)
+    assert all(got[i][0] == rows[i][0] and got[i][1].startswith("[TERM] ") and " [EMAIL] " in got[i][1] for i in range(5))
+    assert all(got[i] == rows[i][:2] for i in (5, 6, 7))
