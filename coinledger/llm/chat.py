@@ -87,15 +87,24 @@ def _hash(paths: list[Column]) -> Column:
 def layout_fingerprint(records: DataFrame) -> Column:
     """Hash of the nested field paths of each record's columns that are not null.
 
-    Columns that no layout names, such as ids, take no part.
+    Columns that no layout names, such as ids, take no part, and neither do
+    further fields of a message, such as names or times. Where messages have
+    the fields of several layouts, those count that some message fills.
     """
-    named = {p.split("[")[0].split(".")[0] for layout in LAYOUTS for p in layout.paths()}
-    paths = [
-        F.when(F.col(f"`{field.name}`").isNotNull(), F.lit(path))
-        for field in records.schema.fields
-        if field.name in named
-        for path in _paths(field.dataType, field.name)
-    ]
+    layouts = [set(layout.paths()) for layout in LAYOUTS]
+    named = set().union(*layouts)
+    columns = {path.split("[")[0] for path in named}
+    paths = []
+    for field in records.schema.fields:
+        if field.name not in columns:
+            continue
+        column, inner = F.col(f"`{field.name}`"), _paths(field.dataType, field.name)
+        known = [path for path in inner if path in named]
+        for path in known or inner:
+            there = column.isNotNull()
+            if path in known and "[]." in path and set(known) not in layouts:
+                there = F.exists(column.getField(path.split("[].")[1]), lambda value: value.isNotNull())
+            paths.append(F.when(there, F.lit(path)))
     return _hash(paths or [F.lit(None).cast("string")])
 
 

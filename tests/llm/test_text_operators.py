@@ -325,3 +325,16 @@ def test_documents_without_personal_data(spark):
     assert clean.schema == docs.schema and len(got) == len(rows)
     assert all(got[i][0] == rows[i][0] and got[i][1].startswith("[TERM] ") and " [EMAIL] " in got[i][1] for i in range(5))
     assert all(got[i] == rows[i][:2] for i in (5, 6, 7))
+
+
+def test_chat_messages_with_further_fields(spark):
+    # made-up turns
+    message = "struct<role:string,content:string,name:string,tool_calls:array<struct<id:string>>>"
+    more = spark.createDataFrame([(1, [("user", "a", "Ann", None), ("assistant", "b", None, [("x",)])])], f"id int, messages array<{message}>")
+    both = spark.createDataFrame(
+        [(2, [("user", "a", None), ("assistant", "b", None)]), (3, [("user", None, "a"), ("assistant", None, "b")])],
+        "id int, messages array<struct<role:string,content:string,text:string>>",
+    )
+    for frame in (more, both):
+        for r in chat.canonical_turns(frame).collect():
+            assert r.turns and [tuple(t) for t in r.turns] == [("user", "a"), ("assistant", "b")]
