@@ -13,7 +13,9 @@ documents that hold it.
 Copies of a document are no further evidence, or every rare word of a copied
 text would disclose what stands in it. So documents are compared by min-hashes
 of their word sequences: the number of different values among a pair's
-documents, averaged over several hashes, tells how many unlike ones there are.
+documents, averaged over several hashes, tells how many unlike ones there are. Short texts
+such as orders or notes are often alike without being copies, so they count as
+one only if all their words are the same.
 
 Null texts count as empty and hold nothing.
 """
@@ -37,6 +39,7 @@ DISCLOSURE = 0.9
 BROADCAST_TERMS = 200_000
 SEQUENCE_WORDS = 3
 MIN_HASHES = 16
+SHORT_WORDS = 50
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -101,7 +104,9 @@ def _free_words(text: str) -> list[re.Match]:
 
 
 def _sketch(words: list[str]) -> np.ndarray:
-    """Min-hashes of the word sequences; two texts share each with a chance equal to the share of sequences they have in common."""
+    """Min-hashes of the word sequences; two longer texts share each with a chance equal to the share of sequences they have in common."""
+    if len(words) < SHORT_WORDS:
+        return np.full(MIN_HASHES, xxhash.xxh64_intdigest(" ".join(words)) >> 1, np.int64)
     hashes = np.array([xxhash.xxh64_intdigest(w) for w in words] + [0] * (SEQUENCE_WORDS - 1), np.uint64)
     n = max(len(words) - SEQUENCE_WORDS + 1, 1)
     sequences = sum(hashes[i : i + n] * _FACTORS[i] for i in range(SEQUENCE_WORDS))

@@ -257,13 +257,15 @@ def test_terms_disclose_an_entity_anywhere_in_its_documents(spark):
     rows = [(i, f"Quellmar {other(40)} q.m@mail.example.com {other(30)} and quellmar, {other(5)}") for i in range(4)]
     rows += [(i, f"Nothing of Brimwick {other(30)} and") for i in range(10, 40)]
     rows += [(i, f"Brimwick {other(20)} b.w@mail.example.com {other(20)}") for i in range(40, 44)]
+    rows += [(i, f"Order {i} by Tolverin, please write to t.v@mail.example.com when it is there") for i in range(45, 49)]
     copied = other(120).split()
     rows += [(i, " ".join([*copied[: i - 50], "changed", *copied[i - 49 :], "c.p@mail.example.com"])) for i in range(50, 56)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     text = dict(rows)
     got = {r.doc_id: [text[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "term"] for r in personal_data.personal_data(table).collect()}
     assert all(got[i] == ["Quellmar", "quellmar"] for i in range(4))
-    assert not any(got[i] for i in got if i >= 4)
+    assert all("Tolverin" in got[i] for i in range(45, 49))
+    assert not any(got[i] for i in got if i >= 4 and i not in range(45, 49))
 
 
 def test_main_text_of_unseen_layouts(spark):
