@@ -1,4 +1,4 @@
-"""Named queries over a folder of Parquet tables: ``documents``, ``labels``, ``benchmark``, ``pages``, ``conversations``."""
+"""Named queries over a folder of Parquet tables: ``documents``, ``labels``, ``benchmark``, ``pages``, ``conversations``, ``embeddings``."""
 
 from __future__ import annotations
 
@@ -13,16 +13,23 @@ from coinledger.llm import exact_dedup as ED
 from coinledger.llm import main_text as MT
 from coinledger.llm import mixing as MX
 from coinledger.llm import personal_data as PD
+from coinledger.llm import phrases as PH
 from coinledger.llm import quality as QU
 from coinledger.llm import simhash as SH
 from coinledger.llm import token_files as TF
 from coinledger.llm import toxicity as TX
+from coinledger.llm import warc as WA
+from coinledger.llm import whitening as WH
 from coinledger.plans.workspace import new_run_dir, shared_dir
 
 GOOD_SCORE = 0.7
 TOXIC_SCORE = 0.5
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 TOKENIZER = "byte_bpe_50k.json"
+TOP_PHRASES = 2000
+COMPONENTS = 16
+# embeddings are whitened on a grid of 64 steps a unit, shifted to positive whole numbers
+GRID, SHIFT = 64, 1_000_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -137,3 +144,48 @@ def main_text(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages").select("page_id", "url", "html")
     found = MT.extract_main_text(pages, MT.fit_main_text(pages))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the first principal components, scaled to unit variance: a row for each component."""
+    table_ = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    rows = WH.usable_vectors(table_, "embedding").select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(F.lit(GRID) * c.cast("double")).cast("long") + SHIFT).alias("vector")
+    )
+    distinct = WH.distinct_vectors(rows, "vector")
+    model = WH.fit_whitening(distinct)
+    n, sums = F.lit(model.count).cast("long"), F.array(*map(F.lit, model.sums)).cast("array<long>")
+    from_mean = F.transform(F.arrays_zip(F.col("vector").alias("x"), sums.alias("s")), lambda e: n * e.x - e.s)
+    deviation = F.aggregate(from_mean, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))  # null beyond the range of a long
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances[:COMPONENTS]]).cast("array<double>")
+    return rows.select(
+        "vec_id", deviation.alias("deviation"), F.posexplode(WH.whitened(F.col("vector"), model, COMPONENTS)).alias("place", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(WH.identity_error(distinct, model, COMPONENTS)).alias("identity_error"),
+    )
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return PH.mine_phrases(table(spark, folder, "documents"), TOP_PHRASES)
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and describe each record as read back from them."""
+    path = new_run_dir(spark, "web-archive")
+    WA.write_warc(table(spark, folder, "pages"), path)
+    page_id = {c: F.substring_index(c, ":", -1).try_cast("long") for c in ("record_id", "refers_to")}
+    return WA.read_warc(spark, path, keep_payload=False).select(
+        page_id["record_id"].alias("page_id"),
+        "payload_bytes",
+        F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        page_id["refers_to"].alias("refers_to"),
+        "problem",
+    )

@@ -14,13 +14,15 @@ Spark reaches and a lost executor's attempt leaves nothing behind.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +31,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 SEQUENCE_LENGTH = 2048
 FILE_TOKENS = 1 << 22
-CACHE_WORDS = 1 << 18
+BLOCK_BYTES = 1 << 24
+CACHE_PIECES = 1 << 19
 # how byte-level tokenizers cut a text: English endings, letters, digits, other marks, white space
 _PIECES = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _MAGIC = b"ARROW1"  # the last bytes of every Arrow IPC file
@@ -42,49 +45,114 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
-@lru_cache(maxsize=1)
-def encoder(definition: str, dtype: type) -> Callable[[str], bytes]:
-    """Encode texts with a tokenizer given as JSON; ids come as the bytes of a ``dtype`` array.
+def _gather(flat: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Runs of ``flat``, which follow each other with these sizes, put together in another order."""
+    sizes, starts = sizes[order], (np.cumsum(sizes) - sizes)[order]
+    return flat[np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)]
 
-    Byte-level tokenizers encode each piece of a text on its own, and a single
-    space between other characters always opens a new piece. So the words after
-    such spaces, and the pieces inside them, are encoded once, and the
-    ``CACHE_WORDS`` used last are remembered. A Python worker keeps its encoder
-    from one task to the next.
-    """
-    tokenizer = Tokenizer.from_str(definition)
 
-    def whole(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype).tobytes()
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[list, pa.Array]]:
+    """Ids and texts in blocks of about ``BLOCK_BYTES``; a null text is an empty one."""
+    ids, texts = batch.column("doc_id").to_pylist(), pc.fill_null(batch.column("text"), "")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    at = 0
+    while at < len(ids):
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BLOCK_BYTES, side="right")))
+        yield ids[at:end], texts.slice(at, end - at)
+        at = end
 
-    split = tokenizer.pre_tokenizer
-    if not isinstance(split, ByteLevel) or split.add_prefix_space or not split.use_regex or tokenizer.normalizer is not None:
-        return whole
-    letters, model, kind = _byte_letters(), tokenizer.model, np.dtype(dtype).char
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
-    @lru_cache(CACHE_WORDS)
-    def piece(text: str) -> bytes:
-        return array(kind, [t.id for t in model.tokenize(text.encode().decode("latin-1").translate(letters))]).tobytes()
+class Encoder:
+    """Encode texts with a tokenizer given as JSON.
 
-    @lru_cache(CACHE_WORDS)
-    def word(text: str) -> bytes:
-        if not text or text[0].isspace():
-            raise ValueError("the space before belongs to a longer run of white space")
-        return b"".join(map(piece, _PIECES.findall(" " + text)))
+    Byte-level tokenizers encode each piece of a text on its own, and a single
+    space between other characters always opens a new piece. So a block of
+    texts is cut at such spaces, every distinct word is cut into pieces once,
+    every distinct piece is encoded once, and numpy puts the ids back in the
+    order of the texts. Up to ``CACHE_PIECES`` pieces are remembered for the
+    next blocks. Texts with other white space next to a space are cut whole;
+    texts with special tokens, and other kinds of tokenizers, go through the tokenizer as they are.
+    """
 
-    def encode(text: str) -> bytes:
-        if any(s in text for s in special):
-            return whole(text)
-        first, *words = text.split(" ")
-        try:
-            if not first[-1:].isspace():
-                return b"".join([*map(piece, _PIECES.findall(first)), *map(word, words)])
-        except ValueError:
-            pass
-        return b"".join(map(piece, _PIECES.findall(text)))
+    def __init__(self, definition: str, dtype: type):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.dtype, self.known = dtype, {}
+        split = self.tokenizer.pre_tokenizer
+        plain = isinstance(split, ByteLevel) and not split.add_prefix_space and split.use_regex and self.tokenizer.normalizer is None
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join(map(re.escape, special)) or "(?!)") if plain else re.compile("")
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        cut = pc.split_pattern(texts, " ")
+        coded = cut.flatten().dictionary_encode()
+        words = coded.dictionary
+        odd = pc.or_(pc.equal(words, ""), pc.utf8_is_space(pc.utf8_slice_codeunits(words, 0, 1))).to_numpy(zero_copy_only=False)
+        places, firsts = coded.indices.to_numpy(), cut.offsets.to_numpy()[:-1] - cut.offsets[0].as_py()
+        text_of = np.repeat(np.arange(len(texts)), np.diff(cut.offsets.to_numpy()))
+        # the first word of a text has no space before it, so it stands for itself
+        later = np.ones(len(places), bool)
+        later[firsts] = False
+        uncut = np.bincount(text_of[later & odd[places]], minlength=len(texts)) > 0
+        opening = words.take(pa.array(places[firsts])).to_pylist()
+        encoded = {}
+        for i, text in enumerate(texts.to_pylist()):
+            if self.whole.search(text):
+                encoded[i], opening[i], uncut[i] = self.tokenizer.encode(text, add_special_tokens=False).ids, "", True
+            elif uncut[i]:
+                opening[i] = text
+        pieces = _PIECES.findall(" ".join(["", *words.filter(pa.array(~odd)).to_pylist()]))
+        in_words = len(pieces)
+        per_unit = np.zeros(len(words) + len(texts), np.int64)
+        for i, text in enumerate(opening, len(words)):
+            found = _PIECES.findall(text)
+            per_unit[i] = len(found)
+            pieces += found
+        pieces = pa.array(pieces, pa.string())
+        opens = pc.starts_with(pieces.slice(0, in_words), " ").to_numpy(zero_copy_only=False)
+        per_unit[: len(words)][~odd] = np.diff(np.append(np.flatnonzero(opens), in_words))
+        ids, sizes = self._pieces(pieces)
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        ends = np.cumsum(per_unit)
+        unit_sizes = before[ends] - before[ends - per_unit]
+        order = places.astype(np.int64)
+        order[firsts] = len(words) + np.arange(len(texts))
+        kept = ~later | ~uncut[text_of]
+        order, text_of = order[kept], text_of[kept]
+        lengths = np.bincount(text_of, unit_sizes[order], len(texts)).astype(np.int64)
+        tokens = _gather(ids, unit_sizes, order)
+        if encoded:
+            parts = np.split(tokens, np.cumsum(lengths)[:-1])
+            for i, own in encoded.items():
+                parts[i], lengths[i] = np.array(own, self.dtype), len(own)
+            tokens = np.concatenate(parts)
+        return tokens, lengths
+
+    def _pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and how many each piece has."""
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        known = self.known
+        new = [p for p in distinct if p not in known]
+        if len(known) + len(new) > CACHE_PIECES:
+            known = {p: known[p] for p in distinct if p in known}
+        if new:
+            # a lone surrogate becomes the byte 255, which no text has
+            letters = _byte_letters()
+            spelled = "\udcff".join(new).encode("utf-8", "surrogateescape").decode("latin-1").translate(letters).split(letters[255])
+            tokenize, kind = self.tokenizer.model.tokenize, np.dtype(self.dtype).char
+            known.update(zip(new, [array(kind, [t.id for t in tokenize(s)]).tobytes() for s in spelled]))
+        self.known = known
+        found = [known[p] for p in distinct]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // np.dtype(self.dtype).itemsize
+        order = coded.indices.to_numpy()
+        return _gather(np.frombuffer(b"".join(found), self.dtype), sizes, order), sizes[order]
 
-    return encode
+
+@lru_cache(maxsize=1)
+def encoder(definition: str, dtype: type) -> Encoder:
+    """A Python worker keeps its encoder from one task to the next."""
+    return Encoder(definition, dtype)
 
 
 def _arrow_file(ids: list[int | None], tokens: list[np.ndarray], length: int) -> bytes:
@@ -136,16 +204,20 @@ def write_token_files(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, close = encoder(definition.value, dtype), np.array([end_id], dtype).tobytes()
+        encode = encoder(definition.value, dtype)
         ids, tokens, held = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids.append(doc_id)
-                tokens.append(np.frombuffer(encode(text.as_py() or "") + close, dtype))
-                held += len(tokens[-1])
-                if held >= file_tokens:
-                    yield _row(_arrow_file(ids, tokens, length))
-                    ids, tokens, held = [], [], 0
+            for doc_ids, texts in _blocks(batch):
+                found, lengths = encode(texts)
+                ends = np.cumsum(lengths)
+                closed = np.split(np.insert(found, ends, end_id), ends + np.arange(1, len(ends) + 1))
+                for doc_id, document in zip(doc_ids, closed):
+                    ids.append(doc_id)
+                    tokens.append(document)
+                    held += len(document)
+                    if held >= file_tokens:
+                        yield _row(_arrow_file(ids, tokens, length))
+                        ids, tokens, held = [], [], 0
         if ids:
             yield _row(_arrow_file(ids, tokens, length))
 
@@ -159,6 +231,16 @@ def _row(file: bytes) -> pa.RecordBatch:
     return pa.record_batch([pa.array([file.removesuffix(_MAGIC)], pa.binary())], ["file"])
 
 
+def open_token_file(path: str) -> pa.RecordBatch:
+    """A token file as a memory-mapped record batch: only the sequences that are used are read."""
+    return pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
+
+
+def sequence(file: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of sequence ``i`` without copying them, and its mask (false: padding)."""
+    return file["tokens"][i].values.to_numpy(), file["mask"][i].values.to_numpy(zero_copy_only=False)
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Read the documents back: ``doc_id, start, n_tokens, ids_crc32``.
 
