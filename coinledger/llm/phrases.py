@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +33,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from coinledger.llm.text_hash import Block, blocks, lower_ascii, span_hashes, spans
+from coinledger.llm.text_hash import Block, blocks, lower_ascii, prefix_sums, run_hashes, spans
 
 MIN_COUNT = 100
 MAX_WORDS = 5
 NO_LANGUAGE = "und"
 MAX_FILTER_BITS = 1 << 28
 BITS_PER_FINGERPRINT = 32
+SHUFFLED_BITS = 40
+_BLOCK_CHARS = 1 << 20
 _HELD = 1 << 21  # fingerprints or phrases that a task holds before it hands them on
 _BLANK, _TAB = 32, 9
 _BREAKS = [ord(c) for c in ".,;:!?\n\v\f\r"]
@@ -54,6 +57,7 @@ class Words:
         kept = np.ones(len(codes), bool)
         kept[1:] = (codes[1:] != _BLANK) | (codes[:-1] != _BLANK)
         self.codes = codes[kept]
+        self.sums = prefix_sums(self.codes)
         self.starts, self.ends = spans(~_ENDS_WORD[np.minimum(self.codes, 128)])
         text_ends = np.cumsum(kept)[block.bounds[1:] - 1]
         self.document = np.searchsorted(text_ends, self.starts, side="right")
@@ -70,20 +74,38 @@ class Words:
 
     def fingerprints(self, first: np.ndarray, n: int) -> np.ndarray:
         """The fingerprints of runs of ``n`` words, different in each language."""
-        return span_hashes(self.codes, self.starts[first], self.ends[first + n - 1]) ^ self.language[first]
+        return run_hashes(self.sums, self.starts[first], self.ends[first + n - 1]) ^ self.language[first]
 
     def text(self, first: int, n: int) -> str:
         return self.codes[self.starts[first] : self.ends[first + n - 1]].tobytes().decode("utf-32-le", "surrogatepass")
 
-    def same_text(self, a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-        """Whether the runs at ``a`` and at ``b`` hold equal words of one language."""
-        size = self.ends[a + n - 1] - self.starts[a]
-        same = (size == self.ends[b + n - 1] - self.starts[b]) & (self.language[a] == self.language[b])
+    def same_characters(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the words at ``a`` and at ``b`` are equal and of one language."""
+        size = self.ends[a] - self.starts[a]
+        same = (size == self.ends[b] - self.starts[b]) & (self.language[a] == self.language[b])
         size = np.where(same, size, 0)
-        run = np.repeat(np.arange(len(a)), size)
-        place = np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size)
-        differs = self.codes[self.starts[a][run] + place] != self.codes[self.starts[b][run] + place]
-        same[run[differs]] = False
+        before = np.cumsum(size) - size
+        place = np.arange(size.sum())
+        differs = self.codes[place + np.repeat(self.starts[a] - before, size)] != self.codes[place + np.repeat(self.starts[b] - before, size)]
+        same[np.searchsorted(before + size, np.flatnonzero(differs), side="right")] = False
+        return same
+
+    @cached_property
+    def equals(self) -> np.ndarray:
+        """For each word, where an equal word of its language stands: the same place for all equal words."""
+        found, left = np.empty(len(self.starts), np.int64), np.arange(len(self.starts))
+        while len(left):
+            _, pointer, group = np.unique(self.fingerprints(left, 1), return_index=True, return_inverse=True)
+            same = self.same_characters(left, left[pointer][group])
+            found[left[same]] = left[pointer][group][same]
+            left = left[~same]
+        return found
+
+    def same_text(self, a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+        """Whether the runs of ``n`` words at ``a`` and at ``b`` are equal and of one language."""
+        same = self.equals[a] == self.equals[b]
+        for k in range(1, n):
+            same &= self.equals[a + k] == self.equals[b + k]
         return same
 
 
@@ -98,7 +120,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, Words, l
         salts = {name: _salt(name) for name in set(names)}
         languages = np.array([salts[name] for name in names], np.uint64)
         ids = batch.column("id").to_pylist()
-        for block in blocks(batch.column("text")):
+        for block in blocks(batch.column("text"), _BLOCK_CHARS):
             yield block, Words(block, languages), names, ids
 
 
@@ -122,7 +144,11 @@ def _possible(words: Words, n: int, known: tuple[int, np.ndarray] | None) -> np.
 
 
 def _count(texts: DataFrame, sizes: range, known: tuple[int, Broadcast] | None, min_count: int) -> DataFrame:
-    """The fingerprints of runs of these sizes that occur ``min_count`` times or more."""
+    """The fingerprints of runs of these sizes that occur ``min_count`` times or more.
+
+    Only ``SHUFFLED_BITS`` of a fingerprint travel. Phrases that share them are
+    counted together, which can let an infrequent one pass but never stops a frequent one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = known and (known[0], known[1].value)
@@ -142,7 +168,7 @@ def _count(texts: DataFrame, sizes: range, known: tuple[int, Broadcast] | None,
 
 
 def _counted(held: list[np.ndarray]) -> pa.RecordBatch:
-    found, n = np.unique(np.concatenate(held), return_counts=True)
+    found, n = np.unique(np.concatenate(held) & np.uint64((1 << SHUFFLED_BITS) - 1), return_counts=True)
     return pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], ["fingerprint", "n"])
 
 

@@ -83,11 +83,21 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the characters of each span, equal wherever the span stands."""
+def prefix_sums(codes: np.ndarray) -> np.ndarray:
+    """A polynomial over the characters, summed up to each place."""
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(codes)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(codes))[starts])
+    return sums
+
+
+def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hashes of spans of the characters whose prefix sums are given."""
+    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(sums) - 1)[starts])
+
+
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the characters of each span, equal wherever the span stands."""
+    return run_hashes(prefix_sums(codes), starts, ends)
 
 
 def sums_by_document(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -31,8 +31,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 SEQUENCE_LENGTH = 2048
 FILE_TOKENS = 1 << 22
-BLOCK_BYTES = 1 << 24
-CACHE_PIECES = 1 << 19
+BLOCK_BYTES = 12 << 20
+CACHE_PIECES = 3 << 17
 # how byte-level tokenizers cut a text: English endings, letters, digits, other marks, white space
 _PIECES = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _MAGIC = b"ARROW1"  # the last bytes of every Arrow IPC file
@@ -48,7 +48,10 @@ def _byte_letters() -> dict[int, str]:
 def _gather(flat: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Runs of ``flat``, which follow each other with these sizes, put together in another order."""
     sizes, starts = sizes[order], (np.cumsum(sizes) - sizes)[order]
-    return flat[np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)]
+    kind = np.int32 if max(len(flat), sizes.sum()) < 1 << 31 else np.int64  # the largest array of a block
+    places = np.repeat((starts - (np.cumsum(sizes) - sizes)).astype(kind), sizes)
+    places += np.arange(len(places), dtype=kind)
+    return flat[places]
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[list, pa.Array]]:

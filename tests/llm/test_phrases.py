@@ -70,8 +70,8 @@ def test_empty_tables_give_no_phrases(spark):
 def test_phrases_that_share_a_fingerprint_are_told_apart(rows, monkeypatch):
     import pyarrow as pa
 
-    exact = phrases.span_hashes
-    monkeypatch.setattr(phrases, "span_hashes", lambda *a: exact(*a) & np.uint64(3))
+    exact = phrases.run_hashes
+    monkeypatch.setattr(phrases, "run_hashes", lambda *a: exact(*a) & np.uint64(3))
     words = phrases.Words(next(phrases.blocks(pa.array([r[1] for r in rows]))), np.zeros(len(rows), np.uint64))
     for n in (1, 3):
         first = words.runs(n)
