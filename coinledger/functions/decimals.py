@@ -5,8 +5,8 @@ drops fractional places (``decimal(24,8) * decimal(24,8)`` keeps only 6).
 These helpers narrow operands first so that products stay exact, and compute
 ratios to 12 places with a single half-up rounding.
 
-Bounds implied by the narrowing: a single amount or a net supply below 10^10
-coins, a price below 10^11 USD per coin, and sums of USD products below 10^22.
+Bounds implied by the narrowing: a price below 10^11 USD per coin, and USD
+products and their sums below 10^21.
 In ANSI mode a value outside those bounds raises instead of losing digits.
 """
 
@@ -24,6 +24,8 @@ PRICE = T.DecimalType(19, 8)
 USD16 = T.DecimalType(38, 16)
 # Wide enough to add amounts over the whole chain.
 COIN_SUM = T.DecimalType(38, 8)
+# Amounts below this are narrow enough for one exact product.
+_LARGE = Decimal(10) ** 9
 
 
 def coins(c: Column) -> Column:
@@ -37,8 +39,17 @@ def price(c: Column) -> Column:
 
 
 def usd(amount: Column, unit_price: Column) -> Column:
-    """Exact ``amount * unit_price`` as ``decimal(38,16)``."""
-    return coins(amount) * price(unit_price)
+    """Exact ``amount * unit_price`` as ``decimal(38,16)``.
+
+    An amount too large for one exact product is split into a multiple of
+    ``_LARGE`` and a rest, and both parts are multiplied.
+    """
+    wide, unit = amount.cast(T.DecimalType(24, 8)), price(unit_price)
+    rest = wide % F.lit(_LARGE)
+    multiple = ((wide - rest) * F.lit(1 / _LARGE)).cast(T.DecimalType(7, 0))
+    high = (multiple * unit * F.lit(_LARGE)).cast(T.DecimalType(37, 16))
+    split = high + (coins(rest) * unit).cast(T.DecimalType(37, 16))
+    return F.when(F.abs(wide) < F.lit(_LARGE), coins(wide) * unit).otherwise(split).cast(USD16)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

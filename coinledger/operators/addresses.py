@@ -60,7 +60,7 @@ def _calendar_index(calendar: DataFrame) -> DataFrame:
     return calendar.select("day", (F.row_number().over(Window.orderBy("day")) - 1).alias("idx"))
 
 
-def _hold_deltas(lifecycle: DataFrame, value: Column) -> DataFrame:
+def holding_deltas(lifecycle: DataFrame, value: Column) -> DataFrame:
     """Per-output signed deltas of holdings: enter on creation, leave on spend.
 
     An output spent on or before its creation day enters and leaves on its
@@ -113,7 +113,7 @@ def cohort_holdings(lifecycle: DataFrame, cohorts: DataFrame, calendar: DataFram
                     value: Column) -> DataFrame:
     """Per block day and cohort: held outputs and the summed ``value`` expression."""
     per_address = (
-        _hold_deltas(lifecycle, value)
+        holding_deltas(lifecycle, value)
         .groupBy("address", "day")
         .agg(F.sum("n").alias("n"), F.sum("v").alias("v"))
     )

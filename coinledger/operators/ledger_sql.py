@@ -392,6 +392,47 @@ FROM days d LEFT JOIN lifecycle o
 GROUP BY d.day
 """)
 
+PROFIT_SUPPLY_SQL = with_views(f"""
+, alive AS (
+  SELECT d.day, {units8('p.price_usd')} - {_B8} AS gain, {_V8} AS coins
+  FROM days d JOIN prices p USING (day)
+  LEFT JOIN lifecycle l ON l.created_day <= d.day AND (l.spent_day IS NULL OR l.spent_day > d.day))
+SELECT day,
+  {dec8('coalesce(sum(coins) FILTER (gain > 0), 0)')} AS profit_btc,
+  {dec8('coalesce(sum(coins) FILTER (gain < 0), 0)')} AS loss_btc,
+  {dec8('coalesce(sum(coins) FILTER (gain = 0), 0)')} AS even_btc,
+  {dec8(round16to8('coalesce(sum(coins * gain) FILTER (gain > 0), 0)::HUGEINT'), 'DECIMAL(30,8)')} AS unrealized_profit_usd,
+  {dec8(round16to8('coalesce(sum(-coins * gain) FILTER (gain < 0), 0)::HUGEINT'), 'DECIMAL(30,8)')} AS unrealized_loss_usd
+FROM alive GROUP BY day""")
+
+DAILY_FEES_SQL = with_views(f"""
+, balances AS (
+  SELECT t.block_height,
+    (SELECT count(*) FROM input_refs i WHERE i.block_height = t.block_height AND i.tx_index = t.tx_index) AS inputs,
+    (SELECT count(*) FROM spends s WHERE s.block_height = t.block_height AND s.tx_index = t.tx_index) AS resolved,
+    (SELECT coalesce(sum({_V8}), 0) FROM spends s WHERE s.block_height = t.block_height AND s.tx_index = t.tx_index)
+    - (SELECT coalesce(sum({_V8}), 0) FROM raw_outputs o WHERE o.block_height = t.block_height AND o.tx_index = t.tx_index) AS fee
+  FROM transactions t WHERE NOT t.is_coinbase),
+sums AS (
+  SELECT b.day, count(*) FILTER (inputs = resolved AND fee >= 0) AS balanced_txs,
+    count(*) FILTER (NOT (inputs = resolved AND fee >= 0)) AS unbalanced_txs,
+    coalesce(sum(fee) FILTER (inputs = resolved AND fee >= 0), 0)::HUGEINT AS fees
+  FROM ledger_blocks b LEFT JOIN balances x ON x.block_height = b.height GROUP BY b.day)
+SELECT day, balanced_txs, unbalanced_txs, {dec8('fees')} AS fee_btc,
+  {dec8(round16to8(f"(fees * {units8('price_usd')})"), 'DECIMAL(30,8)')} AS fee_usd
+FROM sums JOIN prices USING (day)""")
+
+CUSTOM_COHORTS_SQL = with_views(f"""
+, miners AS (
+  SELECT DISTINCT o.address FROM outputs o JOIN transactions t USING (txid) WHERE t.is_coinbase AND o.address IS NOT NULL),
+kinds AS (SELECT unnest(['miner', 'other']) AS cohort),
+held AS (
+  SELECT *, CASE WHEN address IN (SELECT address FROM miners) THEN 'miner' ELSE 'other' END AS cohort FROM lifecycle)
+SELECT 'miner' AS module, d.day, k.cohort, {dec8(f'coalesce(sum({_V8}), 0)', 'DECIMAL(30,8)')} AS value
+FROM days d CROSS JOIN kinds k
+LEFT JOIN held h ON h.cohort = k.cohort AND h.created_day <= d.day AND (h.spent_day IS NULL OR h.spent_day > d.day)
+GROUP BY d.day, k.cohort""")
+
 COINBASE_ISSUANCE_SQL = with_views("""
 , cb AS (SELECT t.txid, b.day FROM transactions t JOIN ledger_blocks b ON b.height = t.block_height
          WHERE t.is_coinbase)

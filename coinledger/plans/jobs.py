@@ -7,6 +7,8 @@
   from the earliest day that needs it through the last block day.
 * :func:`recompute` recomputes metrics of requested day ranges with current
   prices, leaving progress marks alone.
+* :func:`decode_documents` stores what a node's block documents hold.
+* :func:`repair` brings the stored chain in line with the blocks a node holds.
 
 Each job writes one batch and commits it last, so a failure leaves the stored
 tables as they were. Heavy intermediates are checkpointed to the session's
@@ -17,7 +19,6 @@ from one computation and a lost executor recomputes only from there.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,11 +28,16 @@ from coinledger.operators import fetches as FX
 from coinledger.operators import marks as MK
 from coinledger.operators import metrics as M
 from coinledger.plans.ledger import Feed, LedgerBuild, StoredLedger
-from coinledger.plans.store import TABLES, LedgerStore
+from coinledger.plans.store import LedgerStore
 from coinledger.plans.workspace import shared_dir
+from coinledger.sources import node
 from coinledger.sources import prices as PR
 
 
+class RepairError(RuntimeError):
+    """Neither the feed nor the node still has a block that the repaired chain needs."""
+
+
 class ResumeError(RuntimeError):
     """The stored block at a run's height mark is missing or differs from the source."""
 
@@ -102,6 +108,8 @@ def ingest(
     resume: bool = True,
     move_mark: bool = True,
     supersede: bool = False,
+    with_metrics: bool = False,
+    also: dict[str, DataFrame] | None = None,
 ) -> IngestResult:
     """Add accepted blocks of ``[start, end]`` to the ledger.
 
@@ -112,7 +120,8 @@ def ingest(
     offered again after a price has arrived. The run's height mark
     rises to the highest height added. With ``supersede`` the build replaces
     stored rows from ``start`` upward (used when a block lands below the
-    stored tip).
+    stored tip). With ``with_metrics`` the same batch brings the daily metrics in
+    line, so both become visible at once. ``also`` has rows of further tables for the batch.
     """
     mark = _mark(store, run)
     h = -1 if mark is None else int(mark["last_processed_height"])
@@ -153,12 +162,90 @@ def ingest(
         "ledger_quarantine": build.quarantine,
         "daily_flows": M.daily_flows(build.outputs, build.spends, by_block=True),
     }
-    if move_mark:
+    if with_metrics:
+        frames["daily_metrics"], last_day = _metrics_after(store, run, build, frames["daily_flows"], stored, lo if supersede else None)
+        frames["parser_state"] = _marks_after(store, run, height=last, day=last_day, aggregated_height=last, move_day=True)
+    elif move_mark:
         frames["parser_state"] = _marks_after(store, run, height=last)
-    batch = store.write_batch(frames, kind="ingest", supersedes_from=lo if supersede else None)
+    batch = store.write_batch(frames | (also or {}), kind="ingest", supersedes_from=lo if supersede else None)
     return IngestResult(new_blocks, last, batch)
 
 
+def _metrics_after(store: LedgerStore, run: str, build: LedgerBuild, flows: DataFrame, stored: StoredLedger,
+                   superseded_from: int | None) -> tuple[DataFrame, dt.date | None]:
+    """The metric rows that change when ``build`` joins ``stored``, and the last block day then.
+
+    They start with the first day of an added or replaced block, or after the
+    run's day mark if that is earlier.
+    """
+    older, touched = store.read("daily_flows"), build.blocks.select("day")
+    if superseded_from is not None:
+        older = older.where(F.col("block_height") < F.lit(superseded_from))
+        touched = touched.unionByName(store.read("blocks").where(F.col("height") >= F.lit(superseded_from)).select("day"))
+    calendar = M.block_days(build.blocks.select("day").unionByName(stored.blocks.select("day"))).checkpoint()
+    first = touched.agg(F.min("day").alias("d")).first()["d"]
+    mark = _mark(store, run)
+    if mark is None or mark["last_aggregated_day"] is None:
+        first = None
+    elif first is not None:
+        first = min(first, mark["last_aggregated_day"] + dt.timedelta(days=1))
+    rows = M.daily_metrics(older.unionByName(flows).drop("block_height"), calendar, price_history(store))
+    return _metric_changes(store, rows, calendar, first), calendar.agg(F.max("day").alias("d")).first()["d"]
+
+
+def _metric_changes(store: LedgerStore, rows: DataFrame, calendar: DataFrame, first: dt.date | None) -> DataFrame:
+    """``rows`` from ``first`` on, and the removal of stored days that have no block any more."""
+    gone = store.read("daily_metrics").join(calendar, "day", "left_anti").withColumn("removed", F.lit(True))
+    if first is not None:
+        rows = rows.where(F.col("day") >= F.lit(first))
+    return rows.withColumn("removed", F.lit(False)).unionByName(gone)
+
+
+def decode_documents(store: LedgerStore, blocks: DataFrame) -> str:
+    """Store the transactions of the usable documents of ``blocks``, and the unusable ones with their reason."""
+    transactions, rejected = node.decode_documents(blocks)
+    return store.write_batch({"node_transactions": transactions, "document_quarantine": rejected}, kind="documents")
+
+
+def repair(store: LedgerStore, feed: Feed, node_blocks: DataFrame, run: str = "main") -> DataFrame:
+    """Bring the stored chain in line with the blocks that a node holds.
+
+    Where the node has a usable document with another hash than the stored
+    block, or at a height without one, its block is taken. The ledger is built anew from the lowest such height
+    upward, so later spends, repeated transactions and rejected rows are judged again, and the metrics follow. All of it
+    is one batch: a failed repair leaves the stored tables as they were.
+    ``feed`` is where the stored blocks came from. Returns each added or
+    replaced height with both hashes; no rows, and nothing written, when the chain already agrees.
+    """
+    shared_dir(store.spark)
+    headers, txs = node.held_blocks(node_blocks)
+    headers = headers.checkpoint()
+    known = known_blocks(store).checkpoint()
+    changes = (
+        headers.select("height", F.col("block_hash").alias("node_hash"))
+        .join(known.withColumnRenamed("block_hash", "stored_hash"), "height", "left")
+        .where(~F.col("stored_hash").eqNullSafe(F.col("node_hash")))
+        .select("height", "stored_hash", "node_hash")
+        .checkpoint()
+    )
+    lowest = changes.agg(F.min("height").alias("h")).first()["h"]
+    if lowest is None:
+        return changes
+    above = feed.between(lowest, None)
+    kept = known.where(F.col("height") >= F.lit(lowest)).join(changes, "height", "left_anti")
+    landed = FX.accepted_blocks(above.fetches.join(kept, ["height", "block_hash"], "left_semi")).select("height", "fetch_id").checkpoint()
+    # what did not come from the feed came from the node in an earlier repair
+    others = kept.join(landed, "height", "left_anti").join(headers, ["height", "block_hash"], "left_anti").first()
+    if others is not None:
+        raise RepairError(f"no source for block {others['block_hash']} at height {others['height']}")
+    chosen = above.headers.join(landed, ["height", "fetch_id"], "left_semi").unionByName(
+        headers.where(F.col("height") >= F.lit(lowest)).join(landed, "height", "left_anti")
+    )
+    ingest(store, Feed(chosen, above.txs.unionByName(txs)), run, start=lowest, resume=False, supersede=True, with_metrics=True,
+           also={"chain_changes": changes})
+    return changes
+
+
 def _marks_after(store: LedgerStore, run: str, height: int | None = None, day=None,
                  aggregated_height: int | None = None, move_day: bool = False) -> DataFrame:
     """The marks row of ``run`` after a job (other runs are untouched: keyed upsert)."""
@@ -219,18 +306,12 @@ def aggregate(store: LedgerStore, run: str = "main", from_day: dt.date | None =
         start = mark["last_aggregated_day"] + dt.timedelta(days=1)
         if touched is not None and touched < start:
             start = touched
-    rows = all_metrics(store).where(F.col("day") >= F.lit(start))
+    rows = _metric_changes(store, all_metrics(store), M.block_days(blocks), start)
     top = blocks.agg(F.max("height").alias("h")).first()["h"]
     marks = _marks_after(store, run, day=bounds["last"], move_day=True,
                          aggregated_height=max(height, -1 if top is None else int(top)))
     batch = store.write_batch({"daily_metrics": rows, "parser_state": marks}, kind="metrics")
-    return batch_rows(store, "daily_metrics", batch)
-
-
-def batch_rows(store: LedgerStore, table: str, batch: str) -> DataFrame:
-    """Rows one committed batch wrote to ``table``."""
-    schema = TABLES[table][0]
-    return store.spark.read.schema(schema).parquet(os.path.join(store.root, table, f"batch={batch}"))
+    return store.batch_rows("daily_metrics", batch)
 
 
 def recompute(store: LedgerStore, requests: DataFrame) -> DataFrame:
@@ -259,15 +340,13 @@ def metrics_series(store: LedgerStore) -> DataFrame:
 
 def ingest_summary(store: LedgerStore, feed: Feed, batch: str | None) -> DataFrame:
     """Per block an ingest batch wrote: transactions offered, outputs, spends and rejections."""
-    blocks = batch_rows(store, "blocks", batch) if batch else store.spark.createDataFrame(
-        [], TABLES["blocks"][0])
+    blocks = store.batch_rows("blocks", batch)
     n_tx = feed.accepted.select("height", "fetch_id").join(
         feed.fetches.select("fetch_id", "n_tx"), "fetch_id"
     ).select("height", F.col("n_tx").alias("tx_count"))
 
     def per_height(table: str, col: str, name: str) -> DataFrame:
-        rows = batch_rows(store, table, batch) if batch else store.spark.createDataFrame([], TABLES[table][0])
-        return rows.groupBy(F.col(col).alias("height")).agg(F.count(F.lit(1)).alias(name))
+        return store.batch_rows(table, batch).groupBy(F.col(col).alias("height")).agg(F.count(F.lit(1)).alias(name))
 
     out = (
         blocks.join(n_tx, "height", "left")

@@ -76,6 +76,16 @@ class StoredLedger:
     unpriced: DataFrame | None = None
 
 
+def _not_stored(new: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``new`` whose key is not stored yet.
+
+    The stored keys are first cut down to those of ``new``. When a batch is
+    small its keys are broadcast, and the whole stored table is read but not shuffled.
+    """
+    met = stored.select(*keys).join(new.select(*keys), keys, "left_semi")
+    return new.join(met, keys, "left_anti")
+
+
 QUARANTINE_ORDER = ("missing_price", "malformed", "unknown_spend", "double_spend")
 
 
@@ -142,7 +152,7 @@ class LedgerBuild:
     def transactions(self) -> DataFrame:
         txs = FL.ledger_transactions(self.block_txs)
         if self.stored is not None:
-            txs = txs.join(self.stored.transactions.select("txid"), "txid", "left_anti")
+            txs = _not_stored(txs, self.stored.transactions, ["txid"])
         return txs
 
     @cached_property
@@ -157,7 +167,7 @@ class LedgerBuild:
     def outputs(self) -> DataFrame:
         outs = FL.spendable_outputs(self.raw_outputs, self.prices)
         if self.stored is not None:
-            outs = outs.join(self.stored.outputs.select("txid", "vout"), ["txid", "vout"], "left_anti")
+            outs = _not_stored(outs, self.stored.outputs, ["txid", "vout"])
         return outs
 
     # ------------------------------------------------------------ spends

@@ -12,6 +12,7 @@ back from what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,14 @@ from coinledger import schemas
 from coinledger.operators import addresses as AD
 from coinledger.operators import audits as AU
 from coinledger.operators import clusters as CL
+from coinledger.operators import cohort_modules as CM
 from coinledger.operators import fetches as FX
 from coinledger.operators import flatten as FL
 from coinledger.operators import holders as HO
 from coinledger.operators import marks as MK
 from coinledger.operators import metrics as M
+from coinledger.operators import payments as PY
+from coinledger.operators import profit as PF
 from coinledger.operators import spends as SP
 from coinledger.plans import jobs as J
 from coinledger.plans.ledger import Feed, LedgerBuild, ledger_from, price_history_from
@@ -222,6 +226,13 @@ def key_constraints(spark: SparkSession, sf_dir: str) -> DataFrame:
     return AU.key_constraints(_audited_tables(spark, sf_dir))
 
 
+def block_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The transactions of a node's block documents; unusable documents go to the store's quarantine table."""
+    store = LedgerStore(spark, new_run_dir(spark, "block-decode"))
+    batch = J.decode_documents(store, FD.read_raw(spark, sf_dir, "node_blocks"))
+    return store.batch_rows("node_transactions", batch)
+
+
 # --------------------------------------------------------------- metrics
 
 
@@ -276,7 +287,7 @@ def daily_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     build = ledger_from(spark, sf_dir)
     store = LedgerStore(spark, new_run_dir(spark, "daily-metrics"))
     batch = store.write_batch({"daily_metrics": build.daily_metrics}, kind="metrics")
-    return J.batch_rows(store, "daily_metrics", batch)
+    return store.batch_rows("daily_metrics", batch)
 
 
 def metrics_series(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -286,6 +297,18 @@ def metrics_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     return J.metrics_series(store)
 
 
+def profit_supply(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Supply in profit and in loss at each block day's price, with the unrealized profit and loss."""
+    build = ledger_from(spark, sf_dir)
+    return PF.profit_supply(build.lifecycle, build.calendar, build.prices)
+
+
+def daily_fees(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Transaction fees per block day, and how many transactions are balanced."""
+    build = ledger_from(spark, sf_dir)
+    return PY.daily_fees(build.transactions, build.input_refs, build.raw_outputs, build.spends, build.blocks, build.prices)
+
+
 def holder_age_supply(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Supply per block day split into coin-age bands and long/short-term holders."""
     build = ledger_from(spark, sf_dir)
@@ -310,6 +333,11 @@ def cohort_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return AD.cohort_metrics(build.lifecycle, _cohorts(spark, sf_dir), build.calendar)
 
 
+def custom_cohorts(spark: SparkSession, sf_dir: str, modules: Mapping[str, CM.CohortModule] | None = None) -> DataFrame:
+    """The daily series of named cohort modules; by default those of miners' holdings."""
+    return CM.cohort_series(spark, ledger_from(spark, sf_dir), {"miner": CM.miner_holdings} if modules is None else modules)
+
+
 def cohort_realized_cap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Realized cap per cohort at the end of each block day."""
     build = ledger_from(spark, sf_dir)
@@ -371,6 +399,19 @@ def cluster_balances(spark: SparkSession, sf_dir: str) -> DataFrame:
     return CL.cluster_balances(clusters, AD.address_balances(build.lifecycle, _last_day(build)))
 
 
+def entity_transfers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Who paid whom between address clusters, how much and when."""
+    shared_dir(spark)
+    lifecycle = ledger_from(spark, sf_dir).lifecycle
+    return PY.entity_transfers(lifecycle, CL.address_clusters(lifecycle))
+
+
+def coin_trace(spark: SparkSession, sf_dir: str, cohort: str = "exchange") -> DataFrame:
+    """Every output that coins from a cohort's addresses have reached, with the number of transactions in between."""
+    sources = _cohorts(spark, sf_dir).where(F.col("cohort") == F.lit(cohort))
+    return PY.coin_trace(ledger_from(spark, sf_dir).lifecycle, sources, new_run_dir(spark, "coin-trace"))
+
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -391,9 +432,10 @@ def ledger_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def range_sync(spark: SparkSession, sf_dir: str, start_height: int = 0,
                end_height: int | None = None) -> DataFrame:
     """Initial sync of a height range into a new store, then metrics of its days."""
-    if end_height is not None and end_height < start_height:
-        return spark.createDataFrame([], schemas.DAILY_METRICS)
     feed = Feed.read(spark, sf_dir)
+    last = end_height if end_height is not None else FX.chain_tip(feed.fetches).first()["tip"]
+    if last is None or last < start_height:  # an inverted range writes nothing
+        return spark.createDataFrame([], schemas.DAILY_METRICS)
     store = _fresh_store(spark, sf_dir, "range-sync")
     J.ingest(store, feed, run="main", start=start_height, end=end_height, resume=False)
     return J.aggregate(store, run="main")

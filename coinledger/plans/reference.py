@@ -40,6 +40,9 @@ REFERENCE_SQL: dict[str, str] = {
     "spent_value": LS.SPENT_VALUE_SQL,
     "coin_days_destroyed": LS.COIN_DAYS_DESTROYED_SQL,
     "utxo_set_size": LS.UTXO_SET_SIZE_SQL,
+    "profit_supply": LS.PROFIT_SUPPLY_SQL,
+    "daily_fees": LS.DAILY_FEES_SQL,
+    "custom_cohorts": LS.CUSTOM_COHORTS_SQL,
     "coinbase_issuance": LS.COINBASE_ISSUANCE_SQL,
     "daily_metrics": LS.DAILY_METRICS_SQL,
     "address_cohorts": LS.ADDRESS_COHORTS_SQL,

@@ -10,7 +10,8 @@ job writes under a new batch id.
 Two read rules sit on top:
 
 * Keyed tables that are replaced by key (price history, daily metrics,
-  progress marks) are read "last batch wins" per key.
+  progress marks) are read "last batch wins" per key. A row written with
+  ``removed`` set takes its key out of the table until a later batch writes it again.
 * A commit may supersede stored ledger rows from a height upward
   (``supersedes_from``): rows of earlier batches at that height or above are
   hidden. A late block below the stored tip is applied this way, by
@@ -24,7 +25,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +54,9 @@ TABLES = {
     # blocks kept out because their day has no price, until it gets one
     "unpriced_blocks": (schemas.BLOCKS, "height", None),
     "ledger_quarantine": (schemas.LEDGER_QUARANTINE, "height", None),
+    "node_transactions": (schemas.NODE_TRANSACTIONS, None, None),
+    "document_quarantine": (schemas.DOCUMENT_QUARANTINE, None, None),
+    "chain_changes": (schemas.CHAIN_CHANGES, None, None),
     "daily_flows": (
         T.StructType([T.StructField("block_height", T.IntegerType())] + schemas.DAILY_FLOWS.fields),
         "block_height",
@@ -84,6 +88,13 @@ TABLES = {
 LATEST_BY = {"price_history": ("loaded_at", "load_id")}
 
 
+REMOVED = T.StructField("removed", T.BooleanType())
+
+
+def _not_removed() -> Column:
+    return ~F.coalesce(F.col(REMOVED.name), F.lit(False))
+
+
 class LedgerStore:
     """Ledger tables under ``root`` (a folder every executor can reach)."""
 
@@ -118,7 +129,8 @@ class LedgerStore:
         schema, height_col, key = TABLES[name]
         if not self._exists(name):
             return self.spark.createDataFrame([], schema)
-        with_batch = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
+        marked = [REMOVED] if key is not None else []
+        with_batch = T.StructType(schema.fields + marked + [T.StructField("batch", T.StringType())])
         rows = (
             self.spark.read.schema(with_batch)
             .option("basePath", self._path(name))
@@ -132,7 +144,7 @@ class LedgerStore:
         if key is not None:
             order = [F.col(c).desc() for c in LATEST_BY.get(name, ())] + [F.col("seq").desc()]
             latest = Window.partitionBy(*key).orderBy(*order)
-            rows = rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
+            rows = rows.withColumn("_r", F.row_number().over(latest)).where((F.col("_r") == 1) & _not_removed())
         return rows.select(*[f.name for f in schema.fields])
 
     # ---------------------------------------------------------------- writes
@@ -146,8 +158,9 @@ class LedgerStore:
         seq = self.last_seq() + 1
         batch = f"{seq:012d}-{uuid.uuid4().hex[:8]}"
         for name, df in frames.items():
-            schema = TABLES[name][0]
-            out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+            schema, _, key = TABLES[name]
+            fields = schema.fields + [REMOVED] if key is not None and REMOVED.name in df.columns else schema.fields
+            out = df.select(*[F.col(f.name).cast(f.dataType) for f in fields])
             out.write.mode("errorifexists").parquet(os.path.join(self._path(name), f"batch={batch}"))
         commit = self.spark.createDataFrame(
             [(batch, seq, kind, supersedes_from)],
@@ -156,6 +169,17 @@ class LedgerStore:
         commit.coalesce(1).write.mode("append").parquet(self._path("_commits"))
         return batch
 
+    def batch_rows(self, name: str, batch: str | None) -> DataFrame:
+        """The rows that one committed batch wrote to a table; none without a batch or for a table it left alone."""
+        schema, _, key = TABLES[name]
+        path = os.path.join(name, f"batch={batch}")
+        if batch is None or not self._exists(path):
+            return self.spark.createDataFrame([], schema)
+        if key is None:
+            return self.spark.read.schema(schema).parquet(self._path(path))
+        rows = self.spark.read.schema(T.StructType(schema.fields + [REMOVED])).parquet(self._path(path))
+        return rows.where(_not_removed()).drop(REMOVED.name)
+
     # ------------------------------------------------------------- helpers
 
     def marks(self) -> DataFrame:

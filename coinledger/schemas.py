@@ -104,6 +104,15 @@ ADDRESS_TAGS = T.StructType(
     ]
 )
 
+NODE_BLOCKS = T.StructType(
+    [
+        T.StructField("height", T.LongType()),
+        T.StructField("block_hash", T.StringType()),
+        T.StructField("document", T.StringType()),
+        T.StructField("busy_replies", T.IntegerType()),
+    ]
+)
+
 RUN_MARKS = T.StructType(
     [
         T.StructField("parser_name", T.StringType()),
@@ -174,6 +183,36 @@ TX_INPUTS = T.StructType(
     ]
 )
 
+# Transactions of block documents, decoded but not yet part of the ledger.
+NODE_TRANSACTIONS = T.StructType(
+    [
+        T.StructField("height", T.LongType()),
+        T.StructField("block_hash", T.StringType()),
+        T.StructField("block_time", T.TimestampType()),
+        T.StructField("tx_index", T.IntegerType()),
+        T.StructField("txid", T.StringType()),
+        T.StructField("vin", T.ArrayType(TX_INPUT)),
+        T.StructField("vout", T.ArrayType(TX_OUTPUT)),
+    ]
+)
+
+DOCUMENT_QUARANTINE = T.StructType(
+    [
+        T.StructField("height", T.LongType()),
+        T.StructField("block_hash", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+# Blocks that a repair of the stored chain added (no stored hash) or replaced.
+CHAIN_CHANGES = T.StructType(
+    [
+        T.StructField("height", T.IntegerType()),
+        T.StructField("stored_hash", T.StringType()),
+        T.StructField("node_hash", T.StringType()),
+    ]
+)
+
 LEDGER_QUARANTINE = T.StructType(
     [
         T.StructField("height", T.IntegerType()),
@@ -256,4 +295,5 @@ RAW_TABLES = {
     "address_tags": ADDRESS_TAGS,
     "run_marks": RUN_MARKS,
     "recompute_requests": RECOMPUTE_REQUESTS,
+    "node_blocks": NODE_BLOCKS,
 }

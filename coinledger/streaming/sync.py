@@ -13,8 +13,9 @@ A stream over the headers drives ``foreachBatch``; each micro-batch:
    the ledger is rebuilt from that height upward (the batch supersedes stored rows there),
    so spends and first-wins keys come out as if blocks had arrived in height
    order;
-3. recomputes metrics from the earliest day the batch touched (or the day
-   after the day mark) through the last block day.
+3. recomputes metrics from the earliest day the batch touched, that of a
+   replaced block included (or the day after the day mark), through the last block day. A
+   day that has lost its last block loses its row. Ledger and metrics are one commit.
 
 There is no watermark: an output can be spent at any later time and a late
 block must never be dropped, so the stored ledger is the stream's state.
@@ -24,8 +25,6 @@ files were processed; a restart resumes from it.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,21 +74,9 @@ class BlockSync:
             J.aggregate(store, run=self.run)
         else:
             supersede = stored_top is not None and lowest <= stored_top
-            J.ingest(store, feed, run=self.run, start=lowest, resume=False, supersede=supersede)
-            J.aggregate(store, run=self.run, from_day=self._start_day(lowest))
+            J.ingest(store, feed, run=self.run, start=lowest, resume=False, supersede=supersede, with_metrics=True)
         store.write_batch({}, kind=kind)
 
-    def _start_day(self, lowest: int) -> dt.date | None:
-        """Earliest day touched by heights from ``lowest``, or the day after the mark if earlier."""
-        store = self.store
-        blocks = store.read("blocks")
-        mark = store.marks().where(F.col("parser_name") == F.lit(self.run)).first()
-        if mark is None or mark["last_aggregated_day"] is None:
-            return blocks.agg(F.min("day").alias("d")).first()["d"]
-        touched = blocks.where(F.col("height") >= F.lit(lowest)).agg(F.min("day").alias("d")).first()["d"]
-        after_mark = mark["last_aggregated_day"] + dt.timedelta(days=1)
-        return after_mark if touched is None else min(touched, after_mark)
-
 
 def stream_sync(
     spark: SparkSession,
