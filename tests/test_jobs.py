@@ -1,6 +1,8 @@
 """Stored-ledger jobs: commit semantics, resumed runs, replays, recomputation."""
 
 import datetime as dt
+import glob
+import json
 import os
 import tempfile
 from decimal import Decimal
@@ -8,7 +10,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from coinledger import schemas
 from coinledger.plans import jobs as J
+from coinledger.plans import queries as Q
 from coinledger.plans.ledger import Feed, LedgerBuild, ledger_from
 from coinledger.plans.store import LedgerStore
 from coinledger.sources import feed as FD
@@ -196,3 +200,108 @@ def test_stream_result_does_not_depend_on_the_batches(spark, tmp_path):
     sync(headers.limit(0), 2)  # the block without a price is settled
     assert store.commits().where("supersedes_from IS NOT NULL").count() == rebuilt
     assert [r.day for r in J.metrics_series(store).collect()] == sorted(r.day for r in whole.collect())
+
+
+def _day(offset):
+    return DAY0 + dt.timedelta(days=offset)
+
+
+def test_fetch_completed_late_moves_a_block_to_another_day(spark):
+    """A block's day vanishes from the metrics when an earlier fetch of another day turns out to be complete."""
+    f = two_block_chain()
+    f.price(_day(2), 30000)
+    early = dt.datetime(2020, 1, 1)
+    fetch = f.block(1, [tx("late", [cb()], [out(0, 7, "x")])], EPOCH_DAY0 + 2 * 86400, block_hash="h1x", received=early)
+    headers, txs, loads = f.frames(spark)
+    store = _store(spark)
+    J.load_prices(store, loads)
+    landed = os.path.join(store.root, "landed-txs")
+    txs.where(F.col("fetch_id") != fetch).write.parquet(landed)
+    sync = BlockSync(store, landed)
+    sync(headers, 0)
+    assert sorted(r.day for r in store.read("daily_metrics").collect()) == [_day(0), _day(1)]
+    txs.where(F.col("fetch_id") == fetch).write.mode("append").parquet(landed)
+    sync(headers.limit(0), 1)
+    whole = LedgerBuild(Feed(headers, txs), J.price_history(store)).daily_metrics
+    assert _metric_rows(store.read("daily_metrics")) == _metric_rows(whole)
+    assert sorted(r.day for r in store.read("daily_metrics").collect()) == [_day(0), _day(2)]
+
+
+def _document(block_hash, time, txs):
+    """A made-up block as JSON text; amounts are bare numbers."""
+    def plain(value):
+        return {k: plain(v) for k, v in value.items() if v is not None} if isinstance(value, dict) else [plain(v) for v in value] if isinstance(value, list) else value
+
+    text = json.dumps({"hash": block_hash, "time": time, "tx": plain(txs)}, default=lambda v: f"<{v}>")
+    return text.replace('"<', "").replace('>"', "")
+
+
+def _repaired(spark):
+    """A ledger of three blocks whose last two the node has replaced, with a third one on top."""
+    f = two_block_chain()
+    f.price(_day(3), 40000)
+    f.block(2, [tx("c2", [cb()], [out(0, 50, "miner")]), tx("s2", [inp("spend", 0)], [out(0, 49, "b")])], EPOCH_DAY0 + 86400)
+    headers, txs, loads = f.frames(spark)
+    store, feed = _store(spark), Feed(headers, txs)
+    J.load_prices(store, loads)
+    J.ingest(store, feed, resume=False, with_metrics=True)
+    first, later = EPOCH_DAY0, EPOCH_DAY0 + 3 * 86400
+    documents = {
+        0: ("h0", _document("h0", first, [tx("coinbase", [cb()], [out(0, 50, "miner")])])),
+        1: ("n1", _document("n1", later, [tx("n-c1", [cb()], [out(0, 50, "other")])])),
+        2: ("n2", _document("n2", later, [tx("n-c2", [cb()], [out(0, 50, "other")]), tx("spend", [inp("coinbase", 0)], [out(0, 48, "user")])])),
+        3: ("n3", _document("n3", later, [tx("n-c3", [cb()], [out(0, 50, "other")])])),
+        4: ("n4", _document("n4", later, [])[:-5]),  # cut off
+    }
+    return store, feed, spark.createDataFrame([(h, n, d, 0) for h, (n, d) in documents.items()], schemas.NODE_BLOCKS)
+
+
+def test_repair_follows_the_node(spark):
+    store, feed, node_blocks = _repaired(spark)
+    changes = J.repair(store, feed, node_blocks)
+    expected = {(1, "h1", "n1"), (2, "h2", "n2"), (3, None, "n3")}
+    assert {tuple(r) for r in changes.collect()} == expected == {tuple(r) for r in store.read("chain_changes").collect()}
+    assert {(r.height, r.block_hash) for r in store.read("blocks").collect()} == {(0, "h0"), (1, "n1"), (2, "n2"), (3, "n3")}
+    assert {r.txid for r in store.read("transactions").collect()} == {"coinbase", "spend", "n-c1", "n-c2", "n-c3"}
+    assert [(r.spending_txid, r.block_height) for r in store.read("tx_inputs").collect()] == [("spend", 2)]
+    metrics = {r.day: r.circulating_supply_btc for r in store.read("daily_metrics").collect()}
+    assert metrics == {_day(0): 50, _day(3): 198}  # the day of the replaced blocks is gone
+    commits = store.commits().count()
+    assert J.repair(store, feed, node_blocks).count() == 0 and store.commits().count() == commits
+    # a later repair takes the blocks that the feed never had from the node again
+    newer = node_blocks.where("height <> 3").unionByName(
+        spark.createDataFrame([(3, "m3", _document("m3", EPOCH_DAY0 + 3 * 86400, []), 0)], schemas.NODE_BLOCKS))
+    assert [tuple(r) for r in J.repair(store, feed, newer).collect()] == [(3, "n3", "m3")]
+
+
+def test_failed_repair_changes_nothing(spark, monkeypatch):
+    store, feed, node_blocks = _repaired(spark)
+    before = {name: sorted(map(str, store.read(name).collect())) for name in ("blocks", "tx_outputs", "tx_inputs", "ledger_quarantine", "daily_metrics")}
+
+    def broken(*args, **options):
+        raise OSError("the disk is full")  # made up for the test
+
+    monkeypatch.setattr(spark.__class__, "createDataFrame", broken)  # the commit row is never written
+    with pytest.raises(OSError):
+        J.repair(store, feed, node_blocks)
+    monkeypatch.undo()
+    assert before == {name: sorted(map(str, store.read(name).collect())) for name in before}
+
+
+def test_very_large_amounts_are_exact(spark):
+    f = two_block_chain()
+    f.block(2, [tx("huge", [cb()], [out(0, "123456789012.12345678", "x")])], EPOCH_DAY0 + 86400)
+    headers, txs, loads = f.frames(spark)
+    store = _store(spark)
+    J.load_prices(store, loads)
+    J.ingest(store, Feed(headers, txs), resume=False, with_metrics=True)
+    last = store.read("daily_metrics").orderBy(F.col("day").desc()).first()
+    assert last.realized_cap_usd == (Decimal("123456789012.12345678") + Decimal("49.5")) * 20000
+
+
+def test_inverted_range_writes_nothing(spark, data_dir):
+    folder = os.path.join(spark.sparkContext.getCheckpointDir(), "..", "runs")
+    before = set(glob.glob(f"{folder}/range-sync-*"))
+    for start, end in ((10**6, None), (5, 4)):
+        assert Q.range_sync(spark, f"{data_dir}/sf0.001", start, end).count() == 0
+    assert set(glob.glob(f"{folder}/range-sync-*")) == before

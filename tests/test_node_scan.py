@@ -10,6 +10,7 @@ from decimal import Decimal
 
 import pytest
 
+from coinledger import schemas
 from coinledger.plans.ledger import Feed, LedgerBuild
 from coinledger.sources import node as N
 from coinledger.sources import prices as PR
@@ -151,6 +152,33 @@ def test_decode_rejects_bad_documents(spark):
         (5, "missing_time"), (6, "not_an_object"), (7, "hash_mismatch")}
 
 
+def test_documents_are_judged_whole(spark):
+    tx = '{"txid": "a", "vin": [{"txid": "p", "vout": 1, "more": 0}, {"coinbase": ""}], "vout": [{"value": 0.10000001, "n": 0}]}'
+    head = '"hash": "h", "time": 86400'
+    documents = {
+        "": '{"tx": [%s, {"txid": "b", "vin": [], "vout": []}], %s}' % (tx, head),
+        "invalid_json": '{%s, "tx": [%s]} x' % (head, tx),
+        "missing_tx": '{%s, "tx": {"0": %s}}' % (head, tx),
+        "missing_hash": '{"hash": null, "time": 1, "tx": []}',
+        "missing_time": '{"hash": "h", "tx": []}',
+        "missing_txid": '{%s, "tx": [%s, {"vin": [], "vout": []}]}' % (head, tx),
+        "missing_vin": '{%s, "tx": [{"txid": "a", "vin": null, "vout": []}]}' % head,
+        "missing_vout": '{%s, "tx": [{"txid": "a", "vin": []}]}' % head,
+        "not_an_object": '["h"]',
+    }
+    cut = [documents[""][:n] for n in range(0, len(documents[""]), 9)]
+    rows = [(i, "asked", d, 0) for i, d in enumerate([*documents.values(), *cut, None, '{"a": 1}, "end": {}'])]
+    txs, rejected = N.decode_documents(spark.createDataFrame(rows, schemas.NODE_BLOCKS))
+    reasons = {r.height: r.reason for r in rejected.collect()}
+    assert [reasons.get(i, "") for i in range(len(documents))] == list(documents)
+    assert all(reasons[i] == "invalid_json" for i in range(len(documents), len(rows)))
+    a, b = txs.orderBy("tx_index").collect()
+    assert (a.height, a.block_hash, a.block_time.timestamp(), a.tx_index, a.txid) == (0, "h", 86400, 0, "a")
+    assert [tuple(v) for v in a.vin] == [(None, "p", 1), ("", None, None)]
+    assert [(o.n, o.value, o.scriptPubKey) for o in a.vout] == [(0, Decimal("0.10000001"), None)]
+    assert (b.txid, b.vin, b.vout) == ("b", [], [])
+
+
 def test_empty_range(spark):
     assert N.scan_blocks(spark, 5, 4, lambda: None).count() == 0
 
