@@ -44,9 +44,13 @@ COMMITS = T.StructType(
 # Header rows of fetches a stream has landed so far.
 LANDED_HEADERS = "landed_headers"
 
+# Heights with a landed fetch that is not complete yet.
+OPEN_HEIGHTS = "open_heights"
+
 # Table name -> (schema, height column for superseding or None, key for last-wins or None)
 TABLES = {
     LANDED_HEADERS: (schemas.BLOCK_HEADERS, None, None),
+    OPEN_HEIGHTS: (T.StructType([T.StructField("height", T.IntegerType())]), None, ("height",)),
     "blocks": (schemas.BLOCKS, "height", None),
     "transactions": (schemas.TRANSACTIONS, "block_height", None),
     "tx_outputs": (schemas.TX_OUTPUTS, "block_height", None),

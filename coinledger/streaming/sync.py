@@ -7,13 +7,16 @@ A stream over the headers drives ``foreachBatch``; each micro-batch:
 1. records the batch's header rows in the store (landed fetches), once per
    epoch: an epoch whose commit already exists is skipped, so a restart that
    replays the last epoch does not apply it twice;
-2. ingests the newly accepted blocks. When they all lie above the stored
+2. looks at the heights that the batch can have changed: those of its own
+   fetches, of earlier fetches that were incomplete, and of blocks whose
+   price has arrived;
+3. ingests the newly accepted blocks. When they all lie above the stored
    tip the batch appends; when a block lands below the tip, or a fetch that
    was received earlier is completed and takes the place of a stored block,
    the ledger is rebuilt from that height upward (the batch supersedes stored rows there),
    so spends and first-wins keys come out as if blocks had arrived in height
    order;
-3. recomputes metrics from the earliest day the batch touched, that of a
+4. recomputes metrics from the earliest day the batch touched, that of a
    replaced block included (or the day after the day mark), through the last block day. A
    day that has lost its last block loses its row. Ledger and metrics are one commit.
 
@@ -30,9 +33,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coinledger import schemas
+from coinledger.operators import fetches as FX
 from coinledger.plans import jobs as J
 from coinledger.plans.ledger import Feed
 from coinledger.plans.store import LANDED_HEADERS as LANDED
+from coinledger.plans.store import OPEN_HEIGHTS as OPEN
 from coinledger.plans.store import LedgerStore
 
 
@@ -67,7 +72,13 @@ class BlockSync:
         missing = late_prices.join(store.read("blocks"), ["height", "block_hash"], "left_anti").select("height", "block_hash")
         known = J.known_blocks(store)
         settled = known.join(missing, ["height", "block_hash"], "left_anti")
-        lowest = feed.accepted.join(settled, ["height", "block_hash"], "left_anti").agg(F.min("height").alias("h")).first()["h"]
+        still_open = store.read(OPEN)
+        heights = batch.select("height").unionByName(still_open).unionByName(missing.select("height")).distinct().checkpoint()
+        fetches = self._fetches_of(feed, heights)
+        lowest = FX.accepted_blocks(fetches).join(settled, ["height", "block_hash"], "left_anti").agg(F.min("height").alias("h")).first()["h"]
+        opened = fetches.where(~F.col("complete")).select("height").distinct().withColumn("removed", F.lit(False))
+        closed = still_open.join(opened, "height", "left_anti").withColumn("removed", F.lit(True))
+        open_heights = opened.unionByName(closed).checkpoint()
         stored_top = known.agg(F.max("height").alias("h")).first()["h"]
         if lowest is None:
             # nothing new, or a replayed epoch whose blocks are already stored
@@ -75,7 +86,13 @@ class BlockSync:
         else:
             supersede = stored_top is not None and lowest <= stored_top
             J.ingest(store, feed, run=self.run, start=lowest, resume=False, supersede=supersede, with_metrics=True)
-        store.write_batch({}, kind=kind)
+        store.write_batch({OPEN: open_heights}, kind=kind)
+
+    def _fetches_of(self, feed: Feed, heights: DataFrame) -> DataFrame:
+        """The landed fetches of some heights; files and row groups of other heights are skipped."""
+        span = heights.agg(F.min("height").alias("low"), F.max("height").alias("high")).first()
+        near = feed.between(span["low"], span["high"]) if span["low"] is not None else Feed(feed.headers.limit(0), feed.txs.limit(0))
+        return FX.block_feed_read(near.headers.join(heights, "height", "left_semi"), near.txs.join(heights, "height", "left_semi")).checkpoint()
 
 
 def stream_sync(
