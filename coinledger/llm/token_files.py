@@ -31,8 +31,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 SEQUENCE_LENGTH = 2048
 FILE_TOKENS = 1 << 22
-BLOCK_BYTES = 8 << 20
-CACHE_PIECES = 1 << 18
+BLOCK_BYTES = 2 << 20
+CACHE_PIECES = 1 << 17
 # how byte-level tokenizers cut a text: English endings, letters, digits, other marks, white space
 _PIECES = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _MAGIC = b"ARROW1"  # the last bytes of every Arrow IPC file
