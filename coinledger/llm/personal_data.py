@@ -33,6 +33,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinledger.operators.hot_keys import hot_limit, join_counted
+
 KINDS = ("email", "ip", "card", "phone", "term")
 MIN_CONTEXTS = 3
 DISCLOSURE = 0.9
@@ -154,37 +156,56 @@ def _disclosed(docs: DataFrame, found: DataFrame) -> DataFrame:
     All probabilities are shares of the documents of the whole corpus: a term
     that is as common elsewhere discloses nothing. One document more than there
     are is counted, so that an entity that all of them hold has some content.
+
+    What a term tells about an entity depends only on the documents that hold
+    them. So entities of the same documents count as one, and so do terms of
+    the same documents: a long list that is copied a few times makes one pair,
+    not one for each address and word. Of the rest, only pairs whose counts
+    can reach the threshold are written.
     """
+    total = found.count() + 1.0
+    same_documents = F.bit_xor(F.xxhash64("row"))
     holders = found.select("row", F.explode("entities").alias("entity"))
-    sizes = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("seen")).where(F.col("seen") >= MIN_CONTEXTS).checkpoint()
-    repeated = holders.join(sizes, "entity").groupBy("row").agg(F.collect_list("entity").alias("entities")).checkpoint()
+    sizes = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("seen"), same_documents.alias("of")).where(F.col("seen") >= MIN_CONTEXTS).checkpoint()
+    repeated = holders.join(sizes, "entity").groupBy("row").agg(F.collect_set(F.struct("of", "seen")).alias("entities")).checkpoint()
     words = _words(found.join(repeated.select("row"), "row"))
     terms = F.array_distinct(F.transform("words", lambda w: F.lower(w.term)))
-    held = words.select("row", "sketch", terms.alias("terms")).join(repeated, "row").checkpoint()
-    together = held.select("row", "sketch", "terms", F.explode("entities").alias("entity")).select("row", "sketch", "entity", F.explode("terms").alias("term"))
+    held = words.select("row", "sketch", terms.alias("terms")).checkpoint()
 
-    pairs = together.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= MIN_CONTEXTS).checkpoint()
-    wanted = pairs.select("term").distinct()
+    standing = held.select("row", F.explode("terms").alias("term"))
+    wanted = standing.groupBy("term").agg(F.count(F.lit(1)).alias("beside"), same_documents.alias("rows")).where(F.col("beside") >= MIN_CONTEXTS).checkpoint()
+    few = wanted.count() <= BROADCAST_TERMS
     everywhere = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), _BETWEEN_WORDS))).alias("term"))
-    if wanted.count() <= BROADCAST_TERMS:
-        counts = everywhere.join(F.broadcast(wanted), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    else:
-        counts = everywhere.groupBy("term").agg(F.count(F.lit(1)).alias("n")).join(wanted, "term", "left_semi")
-    information = -F.log2(F.col("seen") / F.lit(found.count() + 1.0))
-    given_term = F.least(F.col("together") / F.col("n"), F.lit(1.0))
-    disclosed = 1 + F.log2(given_term) / information
-    telling = pairs.join(counts, "term").join(sizes, "entity").where(disclosed >= DISCLOSURE).select("entity", "term")
-
-    cases = together.join(telling, ["entity", "term"]).checkpoint()
+    if few:
+        everywhere = everywhere.join(F.broadcast(wanted.select("term")), "term", "left_semi")
+    counts = everywhere.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    # the share of a term's documents that must hold an entity, for the rarest entity and for each
+    least, needed = (MIN_CONTEXTS / total) ** (1 - DISCLOSURE), F.pow(F.col("entity.seen") / total, F.lit(1 - DISCLOSURE))
+    almost = 1 - 1e-9  # these bounds only save work; rounding must not decide
+    known = wanted.join(counts, "term").where(F.col("beside") >= F.col("n") * least * almost).select("term", "beside", "n", F.xxhash64("rows", "n").alias("of")).checkpoint()
+    placed = standing.join(F.broadcast(known), "term") if few else join_counted(standing, known, "term", "beside", hot_limit(int(total)))
+    placed = placed.checkpoint()
+
+    groups = placed.groupBy("row").agg(F.collect_set(F.struct("of", "beside", "n")).alias("terms")).join(repeated, "row")
+    possible = F.least("term.beside", "entity.seen") >= F.col("term.n") * needed * almost
+    together = groups.select("row", "terms", F.explode("entities").alias("entity")).select("row", "entity", F.explode("terms").alias("term")).where(possible)
+    pairs = together.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= MIN_CONTEXTS)
+    given_term = F.least(F.col("together") / F.col("term.n"), F.lit(1.0))
+    disclosed = 1 + F.log2(given_term) / -F.log2(F.col("entity.seen") / total)
+    telling = pairs.where(disclosed >= DISCLOSURE).select("entity", "term").checkpoint()
+
+    cases = together.join(telling, ["entity", "term"]).select("row", F.col("entity.of").alias("entity"), F.col("term.of").alias("of")).checkpoint()
     unlike = (
-        cases.select("entity", "term", F.posexplode("sketch").alias("hash", "value"))
-        .groupBy("entity", "term", "hash")
+        cases.join(held.select("row", "sketch"), "row")
+        .select("entity", "of", F.posexplode("sketch").alias("hash", "value"))
+        .groupBy("entity", "of", "hash")
         .agg(F.count_distinct("value").alias("contexts"))
-        .groupBy("entity", "term")
+        .groupBy("entity", "of")
         .agg(F.avg("contexts").alias("contexts"))
         .where(F.round("contexts") >= MIN_CONTEXTS)
     )
-    return cases.join(unlike, ["entity", "term"]).groupBy("row").agg(F.collect_set("term").alias("terms"))
+    flagged = cases.join(unlike, ["entity", "of"]).select("row", "of").distinct()
+    return placed.join(flagged, ["row", "of"]).groupBy("row").agg(F.collect_set("term").alias("terms"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

@@ -218,10 +218,35 @@ def test_exact_duplicates_and_deletion(spark, docs):
         assert (r.keep_id, r.group_size, r.kept) == (min(group)[1], len(group), r.doc_id == min(group)[1])
         assert r.text_sha256 == hashlib.sha256(strip(r.text).encode()).hexdigest()
     texts = exact_dedup.digests(docs)
-    index = exact_dedup.insert_texts(exact_dedup.new_index(spark), texts, 3).checkpoint()
-    rest = exact_dedup.delete_texts(index, texts.where("doc_id < 30"), 3).where("text_sha256 is not null")
+    index = exact_dedup.insert_texts(exact_dedup.new_index(spark), texts)
+    rest = exact_dedup.delete_texts(index, texts.where("doc_id < 30")).stored
     gone = {strip(r.text) for r in rows if r.doc_id < 30}
     assert rest.count() == len(set(groups) - gone)
+    assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
+
+
+def test_dedup_index_grows_and_reads_stored_digests_for_hits_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "SHARD_ROWS", 1600)
+    texts = lambda a, b: exact_dedup.digests(spark.range(a, b).selectExpr("id AS doc_id", "concat('text ', id % 12000) AS text"))
+    index = exact_dedup.new_index(spark)
+    for start in range(0, 15000, 5000):  # the last 3000 repeat the first
+        exact_dedup.insert_texts(index, texts(start, start + 5000)).save(str(tmp_path / str(start)))
+        index = exact_dedup.load_index(spark, str(tmp_path / str(start)))
+    assert index.shards > 1 and index.filters.agg(F.sum("held")).first()[0] == index.stored.count() == 12000
+    copies = {r.copies: r.n for r in index.stored.groupBy("copies").agg(F.count("*").alias("n")).collect()}
+    assert copies == {1: 9000, 2: 3000} and index.stored.where("keep_id >= 12000").isEmpty()
+
+    unread = index.stored.withColumn("text_sha256", F.raise_error(F.lit("stored digests were read")).cast("string"))
+    closed = exact_dedup.Index(unread, index.filters, index.shards)
+    new = exact_dedup.digests(spark.createDataFrame([(1, "a new text"), (2, "another")], "doc_id long, text string"))
+    assert exact_dedup.insert_texts(closed, new).filters.agg(F.sum("held")).first()[0] == 12002
+    with pytest.raises(Exception, match="stored digests were read"):
+        exact_dedup.insert_texts(closed, texts(0, 1))
+
+    rest = exact_dedup.delete_texts(index, texts(0, 6000))
+    assert rest.stored.count() == rest.filters.agg(F.sum("held")).first()[0] == 6000
+    again = exact_dedup.insert_texts(rest, texts(0, 1)).stored
+    assert again.count() == 6001 and again.where("keep_id = 0 AND copies = 1").count() == 1
 
 
 def test_cuckoo_filter_grows_and_forgets():
@@ -340,3 +365,46 @@ def test_chat_messages_with_further_fields(spark):
     for frame in (more, both):
         for r in chat.canonical_turns(frame).collect():
             assert r.turns and [tuple(t) for t in r.turns] == [("user", "a"), ("assistant", "b")]
+
+
+def test_long_lists_of_repeated_addresses_are_compared_as_one(spark):
+    # names and addresses are made up for the test
+    rng = random.Random(10)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=8))
+    people = " ".join(f"{word()}@{word()}.example.com" for _ in range(200))
+    words = [word() for _ in range(4000)]
+    rows = []
+    for i in range(4):
+        rng.shuffle(words)
+        rows.append((i, f"{people} {' '.join(words)}"))
+    rows += [(i, " ".join(word() for _ in range(20))) for i in range(10, 60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for r in personal_data.personal_data(table).collect():
+        kinds = [s.kind for s in r.spans]
+        assert (kinds.count("email"), kinds.count("term")) == ((200, 4000) if r.doc_id < 4 else (0, 0))
+
+
+def test_entities_equal_their_literal_patterns():
+    # random strings of the characters that the patterns are about
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([ -]?[0-9])+",
+        "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    }
+
+    def holds(kind, match):
+        digits = re.sub("[^0-9]", "", match)
+        if kind == "card":
+            doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+            return 13 <= len(digits) <= 19 and sum(d // 10 + d % 10 for d in doubled) % 10 == 0
+        return kind == "email" or (kind == "ip" and all(int(p) <= 255 for p in match.split("."))) or (kind == "phone" and 9 <= len(digits) <= 15)
+
+    rng, seen = random.Random(11), set()
+    for alphabet in ("a@.-é ", "12.a", "0123456789 -", "+12 ().-\n", "a1@.+- (5٥"):
+        for _ in range(4000):
+            text = "".join(rng.choices(alphabet, k=rng.randint(0, 40)))
+            wanted = [(k, *m.span()) for k, p in patterns.items() for m in re.finditer(p, text) if holds(k, m[0])]
+            assert personal_data.entities(text) == wanted, text
+            seen |= {k for k, _, _ in wanted}
+    assert seen == set(patterns)
