@@ -179,6 +179,34 @@ def address_balances(lifecycle: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
+# Lower bounds of the balance bands: the powers of ten that an amount can reach.
+BALANCE_BANDS = [Decimal(10) ** k for k in range(-8, 16)]
+
+
+def balance_bands(lifecycle: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per block day and balance band: how many addresses are in it and what they hold.
+
+    An address moves between bands only on days when its balance changes. Each
+    move is a pair of deltas, so addresses that rest cost nothing on later days.
+    """
+    known = lifecycle.where(F.col("address").isNotNull())
+    per_day = holding_deltas(known, F.col("value_btc")).groupBy("address", "day").agg(F.sum("v").alias("v"))
+    order = Window.partitionBy("address").orderBy("day")
+    after = F.sum("v").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(schemas.AMOUNT)
+    balances = per_day.select("day", after.alias("after"), (after - F.col("v")).cast(schemas.AMOUNT).alias("before"))
+
+    def place(balance: str, sign: int) -> Column:
+        # the number of digits of the balance in its smallest unit tells the power of ten
+        digits = F.length((F.col(balance) * F.lit(Decimal(10) ** 8)).cast("decimal(24,0)").cast("string"))
+        band = F.when(F.col(balance) > 0, F.get(F.array(*[F.lit(b).cast(schemas.AMOUNT) for b in BALANCE_BANDS]), digits - 1))
+        return F.struct(band.alias("band_btc"), F.lit(sign).alias("n"), (F.col(balance) * F.lit(sign)).cast(schemas.AMOUNT).alias("v"))
+
+    moves = balances.select("day", F.inline(F.array(place("after", 1), place("before", -1)))).where(F.col("band_btc").isNotNull())
+    return held_by_group(moves, "band_btc", calendar).select(
+        "day", "band_btc", F.col("held_n").cast("bigint").alias("addresses"), F.col("held_v").cast(schemas.AMOUNT).alias("balance_btc")
+    )
+
+
 TOP_ADDRESSES = 100
 
 

@@ -405,6 +405,32 @@ SELECT day,
   {dec8(round16to8('coalesce(sum(-coins * gain) FILTER (gain < 0), 0)::HUGEINT'), 'DECIMAL(30,8)')} AS unrealized_loss_usd
 FROM alive GROUP BY day""")
 
+_MADE16 = f"({_V8} * ({units8('p.price_usd')} - {_B8}))"
+MARKET_SIGNALS_SQL = with_views(DAY_SUMS_SQL + f"""
+, metrics AS ({DAILY_METRICS_SELECT}),
+minted AS (
+  SELECT b.day, sum(o.value_btc) AS coins FROM transactions t JOIN ledger_blocks b ON b.height = t.block_height
+  JOIN outputs o USING (txid) WHERE t.is_coinbase GROUP BY b.day),
+issuance AS (
+  SELECT m.day, CAST(coalesce(coins, 0) AS DOUBLE) * spot_price_usd AS usd FROM metrics m LEFT JOIN minted USING (day)),
+results AS (
+  SELECT s.spent_day AS day, sum(greatest({_MADE16}, 0))::HUGEINT AS profit, sum(greatest(-{_MADE16}, 0))::HUGEINT AS loss
+  FROM spends s JOIN prices p ON p.day = s.spent_day GROUP BY s.spent_day),
+ages AS (
+  SELECT d.day, (SELECT coalesce(sum(cdd), 0)::DOUBLE FROM metrics m WHERE m.day <= d.day) AS destroyed,
+    (SELECT coalesce(sum(value_btc * (d.day - created_day)), 0)::DOUBLE FROM lifecycle l
+     WHERE l.created_day <= d.day AND (l.spent_day IS NULL OR l.spent_day > d.day)) AS waiting
+  FROM days d)
+SELECT m.day,
+  (market_cap_usd - realized_cap_usd)::DOUBLE
+    / nullif((SELECT stddev_pop(x.market_cap_usd::DOUBLE) FROM metrics x WHERE x.day <= m.day), 0) AS mvrv_z,
+  (SELECT usd FROM issuance i WHERE i.day = m.day)
+    / nullif((SELECT avg(usd) FROM issuance i WHERE i.day BETWEEN m.day - 364 AND m.day), 0) AS puell_multiple,
+  destroyed / nullif(destroyed + waiting, 0) AS liveliness,
+  {dec8(round16to8('coalesce(profit, 0)'), 'DECIMAL(30,8)')} AS realized_profit_usd,
+  {dec8(round16to8('coalesce(loss, 0)'), 'DECIMAL(30,8)')} AS realized_loss_usd
+FROM metrics m JOIN ages USING (day) LEFT JOIN results USING (day)""")
+
 DAILY_FEES_SQL = with_views(f"""
 , balances AS (
   SELECT t.block_height,
@@ -502,6 +528,15 @@ ADDRESS_BALANCES_VIEW_SQL = f"""
 
 ADDRESS_BALANCES_SQL = with_views(ADDRESS_BALANCES_VIEW_SQL + "SELECT * FROM balances WHERE utxo_count > 0")
 
+BALANCE_BANDS_SQL = with_views("""
+, balances AS (
+  SELECT d.day, l.address, sum(l.value_btc) AS balance FROM days d
+  JOIN lifecycle l ON l.created_day <= d.day AND (l.spent_day IS NULL OR l.spent_day > d.day)
+  WHERE l.address IS NOT NULL GROUP BY ALL),
+powers AS (SELECT CAST(concat('1', repeat('0', CAST(k AS INTEGER))) AS DECIMAL(30,0)) * 0.00000001 AS low FROM range(0, 20) t(k))
+SELECT day, CAST(low AS DECIMAL(24,8)) AS band_btc, count(*) AS addresses, CAST(sum(balance) AS DECIMAL(24,8)) AS balance_btc
+FROM balances JOIN powers ON balance >= low AND balance < 10 * low GROUP BY day, low""")
+
 TOP_ADDRESSES_SQL = with_views(COHORTS_VIEW_SQL + ADDRESS_BALANCES_VIEW_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY b.balance_btc DESC, b.address) AS INTEGER) AS rank,
        b.address, b.balance_btc, b.utxo_count, c.cohort

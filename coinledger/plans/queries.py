@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from coinledger import schemas
 from coinledger.operators import addresses as AD
+from coinledger.operators import as_known as AK
 from coinledger.operators import audits as AU
 from coinledger.operators import clusters as CL
 from coinledger.operators import cohort_modules as CM
@@ -29,6 +30,7 @@ from coinledger.operators import marks as MK
 from coinledger.operators import metrics as M
 from coinledger.operators import payments as PY
 from coinledger.operators import profit as PF
+from coinledger.operators import signals as SG
 from coinledger.operators import spends as SP
 from coinledger.plans import jobs as J
 from coinledger.plans.ledger import Feed, LedgerBuild, ledger_from, price_history_from
@@ -309,6 +311,25 @@ def daily_fees(spark: SparkSession, sf_dir: str) -> DataFrame:
     return PY.daily_fees(build.transactions, build.input_refs, build.raw_outputs, build.spends, build.blocks, build.prices)
 
 
+def market_signals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """MVRV Z-score, Puell multiple, liveliness and realized profit and loss per block day."""
+    shared_dir(spark)
+    build = ledger_from(spark, sf_dir)
+    issuance = M.coinbase_issuance(build.transactions, build.outputs, build.blocks, build.calendar)
+    return SG.market_signals(SG.value_by_days(build.lifecycle).checkpoint(), issuance, build.calendar, build.prices)
+
+
+def point_in_time_metrics(spark: SparkSession, sf_dir: str, delay_days: int = 1) -> DataFrame:
+    """Daily metrics from what had landed ``delay_days`` after the end of each day, for backtests."""
+    shared_dir(spark)
+    build = ledger_from(spark, sf_dir)
+    versions = AK.price_versions(FD.read_raw(spark, sf_dir, "price_loads"), delay_days).checkpoint()
+    known = AK.known_blocks(build.blocks, versions, delay_days).checkpoint()
+    listed = F.broadcast(known) if build.broadcast_blocks else known
+    changes = AK.ledger_changes(build.raw_outputs, build.input_refs, listed).checkpoint()
+    return AK.point_in_time_metrics(changes, known, versions)
+
+
 def holder_age_supply(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Supply per block day split into coin-age bands and long/short-term holders."""
     build = ledger_from(spark, sf_dir)
@@ -356,6 +377,12 @@ def address_balances(spark: SparkSession, sf_dir: str) -> DataFrame:
     return AD.address_balances(build.lifecycle, _last_day(build))
 
 
+def balance_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Addresses and coins per power of ten of their balance, at the end of each block day."""
+    build = ledger_from(spark, sf_dir)
+    return AD.balance_bands(build.lifecycle, build.calendar)
+
+
 def top_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 100 richest addresses with their cohort."""
     build = ledger_from(spark, sf_dir)

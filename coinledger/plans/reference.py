@@ -41,6 +41,7 @@ REFERENCE_SQL: dict[str, str] = {
     "coin_days_destroyed": LS.COIN_DAYS_DESTROYED_SQL,
     "utxo_set_size": LS.UTXO_SET_SIZE_SQL,
     "profit_supply": LS.PROFIT_SUPPLY_SQL,
+    "market_signals": LS.MARKET_SIGNALS_SQL,
     "daily_fees": LS.DAILY_FEES_SQL,
     "custom_cohorts": LS.CUSTOM_COHORTS_SQL,
     "coinbase_issuance": LS.COINBASE_ISSUANCE_SQL,
@@ -50,6 +51,7 @@ REFERENCE_SQL: dict[str, str] = {
     "cohort_realized_cap": LS.COHORT_REALIZED_CAP_SQL,
     "cohort_flows": LS.COHORT_FLOWS_SQL,
     "address_balances": LS.ADDRESS_BALANCES_SQL,
+    "balance_bands": LS.BALANCE_BANDS_SQL,
     "top_addresses": LS.TOP_ADDRESSES_SQL,
     "address_activity_daily": LS.ADDRESS_ACTIVITY_DAILY_SQL,
     "active_addresses_daily": LS.ACTIVE_ADDRESSES_DAILY_SQL,

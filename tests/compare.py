@@ -27,6 +27,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, float):  # sums of doubles depend on the order of their rows
+        return float(f"{v:.9g}")
     return v
 
 
