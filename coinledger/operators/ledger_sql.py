@@ -528,6 +528,21 @@ ADDRESS_BALANCES_VIEW_SQL = f"""
 
 ADDRESS_BALANCES_SQL = with_views(ADDRESS_BALANCES_VIEW_SQL + "SELECT * FROM balances WHERE utxo_count > 0")
 
+LARGE_TRANSFERS_SQL = with_views(COHORTS_VIEW_SQL + f"""
+, senders AS (SELECT DISTINCT spending_txid AS txid, address FROM spends WHERE address IS NOT NULL),
+moved AS (
+  SELECT o.txid, o.address, o.value_btc FROM outputs o
+  WHERE NOT EXISTS (SELECT 1 FROM senders s WHERE s.txid = o.txid AND s.address = o.address)),
+amounts AS (
+  SELECT t.txid, t.block_height, b.day, coalesce((SELECT sum({_V8}) FROM moved m WHERE m.txid = t.txid), 0)::HUGEINT AS coins
+  FROM transactions t JOIN ledger_blocks b ON b.height = t.block_height WHERE NOT t.is_coinbase),
+valued AS (
+  SELECT a.*, {dec8(round16to8(f"(coins * {units8('price_usd')})"), 'DECIMAL(30,8)')} AS value_usd FROM amounts a JOIN prices USING (day))
+SELECT txid, block_height, day, {dec8('coins')} AS moved_btc, value_usd,
+  coalesce((SELECT list_sort(list(DISTINCT c.cohort)) FROM senders s JOIN cohorts c USING (address) WHERE s.txid = v.txid), []) AS sender_cohorts,
+  coalesce((SELECT list_sort(list(DISTINCT c.cohort)) FROM moved m JOIN cohorts c USING (address) WHERE m.txid = v.txid), []) AS receiver_cohorts
+FROM valued v WHERE value_usd >= 1000000""")
+
 BALANCE_BANDS_SQL = with_views("""
 , balances AS (
   SELECT d.day, l.address, sum(l.value_btc) AS balance FROM days d

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinledger import schemas
 from coinledger.functions import decimals as D
+from coinledger.functions.dates import epoch_to_utc_day
 from coinledger.operators.hot_keys import hot_limit, join_counted
 
 POSITION = ["block_height", "tx_index"]
@@ -76,6 +79,54 @@ def entity_transfers(lifecycle: DataFrame, clusters: DataFrame) -> DataFrame:
     )
 
 
+def large_transfers(
+    transactions: DataFrame, outputs: DataFrame, spends: DataFrame, all_outputs: DataFrame, prices: DataFrame, cohorts: DataFrame, min_usd: Decimal
+) -> DataFrame:
+    """Ordinary ``transactions`` that move at least ``min_usd`` to others, with the cohorts on both sides.
+
+    ``outputs`` and ``spends`` hold the rows of these transactions;
+    ``all_outputs`` tells the addresses of what they spend. Change goes back to
+    an address that pays and does not count. A transaction cannot move more
+    than all its outputs, so only those with enough of them go through the joins.
+    """
+    spot = F.broadcast(prices.select("day", F.col("price_usd").alias("spot")))
+    totals = outputs.groupBy("txid").agg(F.sum("value_btc").cast(schemas.AMOUNT).alias("total"))
+    day = epoch_to_utc_day(F.unix_seconds("block_time")).alias("day")
+    ordinary = transactions.where(~F.col("is_coinbase")).select("txid", "block_height", day).join(spot, "day").join(totals, "txid", "left")
+
+    def worth(amount: str):
+        return D.usd(F.coalesce(amount, D.zero(schemas.AMOUNT)), F.col("spot")).cast(schemas.CAP)
+
+    large = ordinary.where(worth("total") >= F.lit(min_usd)).drop("total").checkpoint()
+    spent = spends.join(large.select(F.col("txid").alias("spending_txid")), "spending_txid", "left_semi").select(
+        F.col("spending_txid").alias("payer"), F.col("spent_txid").alias("txid"), F.col("spent_vout").alias("vout")
+    )
+    senders = spent.join(all_outputs.select("txid", "vout", "address"), ["txid", "vout"]).where(F.col("address").isNotNull())
+    senders = senders.select(F.col("payer").alias("txid"), "address").distinct().checkpoint()
+    moved = outputs.join(large.select("txid"), "txid", "left_semi").join(senders, ["txid", "address"], "left_anti").select("txid", "address", "value_btc").checkpoint()
+    amounts = moved.groupBy("txid").agg(F.sum("value_btc").cast(schemas.AMOUNT).alias("moved_btc"))
+
+    receivers = moved.where(F.col("address").isNotNull()).select("txid", "address").distinct()
+    parties = senders.withColumn("sends", F.lit(True)).unionByName(receivers.withColumn("sends", F.lit(False))).checkpoint()
+    counts = parties.groupBy("address").agg(F.count(F.lit(1)).alias("n"))
+    tagged = join_counted(parties, cohorts.select("address", "cohort").join(counts, "address"), "address", "n", hot_limit(parties.count()))
+
+    def cohorts_of(sends: bool):
+        return F.sort_array(F.collect_set(F.when(F.col("sends") == sends, F.col("cohort"))))
+
+    sides = tagged.groupBy("txid").agg(cohorts_of(True).alias("senders"), cohorts_of(False).alias("receivers"))
+    none = F.array().cast("array<string>")
+    return large.join(amounts, "txid", "left").join(sides, "txid", "left").select(
+        "txid",
+        "block_height",
+        "day",
+        F.coalesce("moved_btc", D.zero(schemas.AMOUNT)).alias("moved_btc"),
+        worth("moved_btc").alias("value_usd"),
+        F.coalesce("senders", none).alias("sender_cohorts"),
+        F.coalesce("receivers", none).alias("receiver_cohorts"),
+    ).where(F.col("value_usd") >= F.lit(min_usd))
+
+
 def coin_trace(lifecycle: DataFrame, sources: DataFrame, path: str) -> DataFrame:
     """Every output that coins of the ``sources`` addresses have reached, with the fewest transactions in between.
 

@@ -7,6 +7,7 @@
   from the earliest day that needs it through the last block day.
 * :func:`recompute` recomputes metrics of requested day ranges with current
   prices, leaving progress marks alone.
+* :func:`update_transfers` keeps alerts on large transfers in line with the ledger.
 * :func:`decode_documents` stores what a node's block documents hold.
 * :func:`repair` brings the stored chain in line with the blocks a node holds.
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from coinledger.operators import fetches as FX
 from coinledger.operators import marks as MK
 from coinledger.operators import metrics as M
+from coinledger.operators import payments as PY
 from coinledger.plans.ledger import Feed, LedgerBuild, StoredLedger
 from coinledger.plans.store import LedgerStore
 from coinledger.plans.workspace import shared_dir
@@ -201,6 +204,37 @@ def _metric_changes(store: LedgerStore, rows: DataFrame, calendar: DataFrame, fi
     return rows.withColumn("removed", F.lit(False)).unionByName(gone)
 
 
+def update_transfers(store: LedgerStore, cohorts: DataFrame, min_usd: Decimal) -> str | None:
+    """Bring the stored alerts on large transfers in line with the stored ledger.
+
+    Only transactions at heights that changed since the last update are
+    judged again. Alerts whose transaction is gone or no longer large are
+    withdrawn. An update that was lost is made up for by the next one.
+    """
+    shared_dir(store.spark)
+    last = store.commits().where(F.col("kind") == "transfers").agg(F.max("seq").alias("s")).first()["s"]
+    lowest = store.changed_from(-1 if last is None else last)
+    if lowest is None:
+        return None
+    tables, alerts = store.ledger_tables(), store.read("large_transfers")
+    changed = F.col("block_height") >= F.lit(lowest)
+    # a repeated transaction adds rows to its first occurrence, which may lie below
+    touched = tables["transactions"].where(changed).select("txid").unionByName(tables["tx_outputs"].where(changed).select("txid"))
+    touched = touched.unionByName(tables["tx_inputs"].where(changed).select(F.col("spending_txid").alias("txid"))).distinct().checkpoint()
+    found = PY.large_transfers(
+        tables["transactions"].join(touched, "txid", "left_semi"),
+        tables["tx_outputs"].join(touched, "txid", "left_semi"),
+        tables["tx_inputs"].join(touched.withColumnRenamed("txid", "spending_txid"), "spending_txid", "left_semi"),
+        tables["tx_outputs"],
+        price_history(store),
+        cohorts,
+        min_usd,
+    ).checkpoint()
+    judged = alerts.where(changed).unionByName(alerts.where(~changed).join(touched, "txid", "left_semi"))
+    withdrawn = judged.join(found, "txid", "left_anti").withColumn("removed", F.lit(True))
+    return store.write_batch({"large_transfers": found.withColumn("removed", F.lit(False)).unionByName(withdrawn)}, kind="transfers")
+
+
 def decode_documents(store: LedgerStore, blocks: DataFrame) -> str:
     """Store the transactions of the usable documents of ``blocks``, and the unusable ones with their reason."""
     transactions, rejected = node.decode_documents(blocks)

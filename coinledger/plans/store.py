@@ -76,6 +76,7 @@ TABLES = {
     ),
     "price_quarantine": (schemas.PRICE_QUARANTINE, None, ("load_id",)),
     "daily_metrics": (schemas.DAILY_METRICS, None, ("day",)),
+    "large_transfers": (schemas.LARGE_TRANSFERS, None, ("txid",)),
     "parser_state": (
         T.StructType(
             schemas.PARSER_STATE.fields[:3]
@@ -126,6 +127,16 @@ class LedgerStore:
         row = self.commits().agg(F.max("seq").alias("s")).first()
         return -1 if row is None or row["s"] is None else int(row["s"])
 
+    def changed_from(self, since: int) -> int | None:
+        """The lowest height whose ledger rows were added or replaced by commits after ``since``."""
+        later = self.commits().where(F.col("seq") > F.lit(since))
+        replaced = later.agg(F.min("supersedes_from").alias("h")).first()["h"]
+        if not self._exists("blocks"):
+            return replaced
+        written = self.spark.read.schema("height int, batch string").option("basePath", self._path("blocks")).parquet(self._path("blocks"))
+        added = written.join(F.broadcast(later.select("batch")), "batch", "left_semi").agg(F.min("height").alias("h")).first()["h"]
+        return min((h for h in (replaced, added) if h is not None), default=None)
+
     # ----------------------------------------------------------------- reads
 
     def read(self, name: str) -> DataFrame:

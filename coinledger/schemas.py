@@ -297,3 +297,15 @@ RAW_TABLES = {
     "recompute_requests": RECOMPUTE_REQUESTS,
     "node_blocks": NODE_BLOCKS,
 }
+
+LARGE_TRANSFERS = T.StructType(
+    [
+        T.StructField("txid", T.StringType()),
+        T.StructField("block_height", T.IntegerType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("moved_btc", AMOUNT),
+        T.StructField("value_usd", CAP),
+        T.StructField("sender_cohorts", T.ArrayType(T.StringType())),
+        T.StructField("receiver_cohorts", T.ArrayType(T.StringType())),
+    ]
+)

@@ -28,6 +28,9 @@ files were processed; a restart resumes from it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -105,19 +108,56 @@ def stream_sync(
     max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Start the block stream over landed header files; runs until the landed files are processed."""
+    return _start(spark, BlockSync(store, txs_path, run), headers_path, checkpoint_location, max_files_per_trigger)
+
+
+def _start(spark: SparkSession, apply: Callable[[DataFrame, int], None], headers_path: str, checkpoint_location: str,
+           max_files_per_trigger: int) -> StreamingQuery:
     headers = (
         spark.readStream.schema(schemas.BLOCK_HEADERS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(headers_path)
     )
     return (
-        headers.writeStream.foreachBatch(BlockSync(store, txs_path, run))
+        headers.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint_location)
         .trigger(availableNow=True)
         .start()
     )
 
 
+class TransferAlerts:
+    """The ``foreachBatch`` function of the alert stream: sync the ledger, then correct the alerts.
+
+    Alerts follow the store's commit log, so a restart after a ledger commit
+    still writes that commit's alerts, and a replayed batch repeats none.
+    """
+
+    def __init__(self, sync: BlockSync, cohorts: DataFrame, min_usd: Decimal):
+        self.sync = sync
+        self.cohorts = cohorts
+        self.min_usd = min_usd
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        self.sync(batch, epoch_id)
+        J.update_transfers(self.sync.store, self.cohorts, self.min_usd)
+
+
+def stream_transfers(
+    spark: SparkSession,
+    store: LedgerStore,
+    headers_path: str,
+    txs_path: str,
+    cohorts: DataFrame,
+    checkpoint_location: str,
+    min_usd: Decimal = Decimal(1_000_000),
+    max_files_per_trigger: int = 1,
+) -> StreamingQuery:
+    """Start the block stream and keep the table ``large_transfers`` of the store current with it."""
+    alerts = TransferAlerts(BlockSync(store, txs_path), cohorts, min_usd)
+    return _start(spark, alerts, headers_path, checkpoint_location, max_files_per_trigger)
+
+
 class PriceSync:
     """The ``foreachBatch`` function of the price stream: apply loads as they arrive."""
 

@@ -29,6 +29,8 @@ def _norm(v):
         return v
     if isinstance(v, float):  # sums of doubles depend on the order of their rows
         return float(f"{v:.9g}")
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 

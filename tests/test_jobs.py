@@ -16,7 +16,7 @@ from coinledger.plans import queries as Q
 from coinledger.plans.ledger import Feed, LedgerBuild, ledger_from
 from coinledger.plans.store import LedgerStore
 from coinledger.sources import feed as FD
-from coinledger.streaming.sync import BlockSync
+from coinledger.streaming.sync import BlockSync, TransferAlerts
 from tests.builders import DAY0, EPOCH_DAY0, cb, inp, out, two_block_chain, tx
 
 
@@ -227,6 +227,31 @@ def test_fetch_completed_late_moves_a_block_to_another_day(spark):
     assert sorted(r.day for r in store.read("daily_metrics").collect()) == [_day(0), _day(2)]
 
 
+def test_alerts_follow_the_chain(spark, monkeypatch):
+    """An alert is withdrawn when its block is replaced, and one lost in a stopped run is written by the next."""
+    f = two_block_chain()
+    pays = tx("pays", [inp("coinbase", 0)], [out(0, 30, "user"), out(1, 15, "miner"), out(2, 5)])
+    early = f.block(1, [tx("cb", [cb()], [out(0, 60, "miner")]), pays], EPOCH_DAY0 + 86400, block_hash="h1x", received=dt.datetime(2020, 1, 1))
+    headers, txs, loads = f.frames(spark)
+    store = _store(spark)
+    J.load_prices(store, loads)
+    landed = os.path.join(store.root, "landed-txs")
+    txs.where(F.col("fetch_id") != early).write.parquet(landed)
+    cohorts = spark.createDataFrame([("miner", "pool"), ("user", "retail")], "address string, cohort string")
+    alerts = TransferAlerts(BlockSync(store, landed), cohorts, Decimal(600_000))
+    alerts(headers, 0)
+    columns = ["txid", "moved_btc", "value_usd", "sender_cohorts", "receiver_cohorts"]
+    assert [tuple(r) for r in store.read("large_transfers").select(*columns).collect()] == [("spend", Decimal("49.5"), 990_000, ["pool"], ["retail"])]
+    txs.where(F.col("fetch_id") == early).write.mode("append").parquet(landed)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(J, "update_transfers", lambda *_: None)
+        alerts(headers.limit(0), 1)
+    for _ in range(2):  # the second time nothing has changed
+        alerts(headers.limit(0), 1)
+        assert [tuple(r) for r in store.read("large_transfers").select(*columns).collect()] == [("pays", 35, 700_000, ["pool"], ["retail"])]
+    assert store.commits().where("kind = 'transfers'").count() == 2
+
+
 def _document(block_hash, time, txs):
     """A made-up block as JSON text; amounts are bare numbers."""
     def plain(value):
