@@ -15,24 +15,25 @@ tasks that hold them: see ``hot_keys``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinledger.operators.hot_keys import hot_limit, join_counted
 
 
-def co_spend_edges(lifecycle: DataFrame) -> DataFrame:
-    """Edges ``(src, dst)``, ``src > dst``: each input address to its transaction's smallest one."""
-    spent = lifecycle.where(F.col("spent_by_txid").isNotNull() & F.col("address").isNotNull()).select(
-        F.col("spent_by_txid").alias("tx"), "address"
-    ).distinct()
-    smallest = spent.groupBy("tx").agg(F.min("address").alias("dst"))
-    return (
-        spent.join(smallest, "tx")
-        .where(F.col("address") != F.col("dst"))
-        .select(F.col("address").alias("src"), "dst")
-        .distinct()
-    )
+def spent_together(lifecycle: DataFrame) -> DataFrame:
+    """Every known address with the smallest one of each transaction that spends from both: ``(address, smallest)``.
+
+    ``smallest`` is NULL where that is the address itself, as for an address that was never spent from. The inputs
+    of a transaction arrive in one row, so their addresses fit in one as well; unspent outputs are grouped by address.
+    """
+    unspent = F.when(F.col("spent_by_txid").isNull(), F.col("address"))
+    groups = lifecycle.where(F.col("address").isNotNull()).groupBy("spent_by_txid", unspent.alias("unspent")).agg(F.collect_set("address").alias("members"))
+    smallest = groups.select(F.explode("members").alias("address"), F.array_min("members").alias("smallest"))
+    return smallest.select("address", F.when(F.col("address") != F.col("smallest"), F.col("smallest")).alias("smallest")).distinct()
 
 
 def _large_star(edges: DataFrame, limit: int) -> DataFrame:
@@ -89,18 +90,37 @@ def connected_components(edges: DataFrame, checkpoint: bool = True, hot_rows: in
 
 def address_clusters(lifecycle: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Each distinct non-NULL output address with its cluster (smallest address) and cluster size."""
-    addresses = lifecycle.where(F.col("address").isNotNull()).select("address").distinct()
-    components = connected_components(co_spend_edges(lifecycle), checkpoint).select(
-        F.col("node").alias("address"), F.col("component").alias("cluster_id")
-    )
-    labelled = addresses.join(components, "address", "left").select(
-        "address", F.coalesce("cluster_id", "address").alias("cluster_id")
-    )
-    sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    limit = hot_limit(addresses.count())
-    return join_counted(labelled, sizes, "cluster_id", "cluster_size", limit).select(
-        "address", "cluster_id", F.col("cluster_size").cast("bigint").alias("cluster_size")
+    together = spent_together(lifecycle)
+    if checkpoint:
+        together = together.checkpoint()
+    addresses = together.select("address").distinct()
+    node = _number(addresses)
+    ends = [node("address"), node("smallest")]
+    edges = together.where(F.col("smallest").isNotNull()).select(F.greatest(*ends).alias("src"), F.least(*ends).alias("dst"))
+    components = connected_components(edges, checkpoint)
+    # an address without an edge is a cluster of its own
+    labelled = addresses.withColumn("node", node("address")).join(components, "node", "left").select(
+        "address", F.coalesce("component", "node").alias("component")
     )
+    if checkpoint:
+        labelled = labelled.checkpoint()
+    clusters = labelled.groupBy("component").agg(F.min("address").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    joint = clusters.where("cluster_size > 1")
+    alone = clusters.where("cluster_size = 1").select(F.col("cluster_id").alias("address"), "cluster_id", "cluster_size")
+    return join_counted(labelled, joint, "component", "cluster_size", hot_limit(labelled.count())).select(*alone.columns).unionByName(alone)
+
+
+def _number(addresses: DataFrame) -> Callable[[str], Column]:
+    """A function of an address column that gives each of ``addresses`` a number of its own.
+
+    Graph rounds shuffle numbers instead of addresses. The number is a hash; where two addresses share one, the next seed is tried.
+    """
+    seed = 0
+    while True:
+        number = partial(F.xxhash64, F.lit(seed))
+        if addresses.groupBy(number("address")).count().where("count > 1").isEmpty():
+            return number
+        seed += 1
 
 
 def cluster_balances(clusters: DataFrame, balances: DataFrame) -> DataFrame:
