@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -15,6 +14,8 @@ from coinledger.functions.dates import epoch_to_utc_day
 from coinledger.operators.hot_keys import hot_limit, join_counted
 
 POSITION = ["block_height", "tx_index"]
+# A trace caches what each round reached on its own, and puts the rounds together when there are more.
+MAX_CACHED_ROUNDS = 10
 
 
 def daily_fees(transactions: DataFrame, refs: DataFrame, raw_outputs: DataFrame, spends: DataFrame, blocks: DataFrame, prices: DataFrame) -> DataFrame:
@@ -132,29 +133,46 @@ def coin_trace(lifecycle: DataFrame, sources: DataFrame, path: str) -> DataFrame
 
     A breadth-first search over transactions: each round takes the
     transactions that spend what the last round reached. A round writes what it found to
-    a folder under ``path``, so lineage stays short, a lost executor repeats one round at most, and only the
-    links of transactions, not their outputs, are shuffled. It ends when a round finds nothing new, however
-    long the chains are.
+    a folder under ``path``, so lineage stays short and a lost executor repeats one round at most. The links between
+    transactions and those already reached stay cached by transaction, so a round shuffles only what it finds.
+    It ends when a round finds nothing new, however long the chains are.
     """
     spark = lifecycle.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     marked = lifecycle.join(sources.select("address").distinct().withColumn("source", F.lit(True)), "address", "left")
-    outputs_path, links_path, reached_path = (os.path.join(path, name) for name in ("outputs", "links", "reached"))
-    marked.select("txid", "vout", "address", "value_btc", "is_spent", "spent_by_txid", F.coalesce("source", F.lit(False)).alias("source")).write.parquet(outputs_path)
+    outputs_path, reached_path = (os.path.join(path, name) for name in ("outputs", "reached"))
+    marked = marked.select("txid", "vout", "address", "value_btc", "is_spent", "spent_by_txid", F.coalesce("source", F.lit(False)).alias("source"))
+    marked.write.option("compression", "zstd").parquet(outputs_path)
     outputs = spark.read.parquet(outputs_path)
     spent = outputs.where("is_spent")
+
+    def reached() -> DataFrame:
+        return spark.read.schema("txid string, hops int").option("basePath", reached_path).parquet(reached_path)
+
+    def kept(rows: DataFrame) -> DataFrame:
+        """Cached by transaction; its joins on ``txid`` leave it where it is."""
+        return rows.repartition(partitions, "txid").persist()
+
     # sources count as reached from the start, so links lead through other outputs only
-    spent.where("not source").select("txid", F.col("spent_by_txid").alias("next")).distinct().write.parquet(links_path)
-    links = spark.read.parquet(links_path)
-    hops, found = 1, spent.where("source").select(F.col("spent_by_txid").alias("txid")).distinct()
-    found.write.parquet(os.path.join(reached_path, "hops=1"))
+    links = kept(spent.where("not source").select("txid", F.col("spent_by_txid").alias("next")))
+    hops, rounds = 1, []
+    following = spent.where("source").select(F.col("spent_by_txid").alias("txid")).distinct()
     while True:
-        reached = spark.read.schema("txid string, hops int").option("basePath", reached_path).parquet(reached_path)
-        last = reached.where(F.col("hops") == hops).select("txid")
-        if last.isEmpty():
+        following.write.parquet(os.path.join(reached_path, f"hops={hops}"))
+        last = kept(reached().where(F.col("hops") == hops).select("txid"))
+        rounds.append(last)
+        if last.count() == 0:
             break
-        hops += 1
+        if len(rounds) > MAX_CACHED_ROUNDS:
+            for earlier in rounds[:-1]:
+                earlier.unpersist()
+            rounds = [kept(reached().where(F.col("hops") < hops).select("txid")), last]
         following = links.join(last, "txid").select(F.col("next").alias("txid")).distinct()
-        following.join(reached, "txid", "left_anti").write.parquet(os.path.join(reached_path, f"hops={hops}"))
+        for earlier in rounds:
+            following = following.join(earlier, "txid", "left_anti")
+        hops += 1
+    for cached in [links, *rounds]:
+        cached.unpersist()
     starts = outputs.where("source").withColumn("hops", F.lit(0))
-    later = outputs.where("not source").join(reached, "txid")
+    later = outputs.where("not source").join(reached(), "txid")
     return starts.unionByName(later).select("txid", "vout", "address", "value_btc", F.col("hops").cast("int").alias("hops"), "is_spent")
