@@ -6,7 +6,8 @@ whole days. For every band ``[lo, hi)`` an output sits in the band from day
 day. Those interval ends become signed deltas; band edges can fall on days
 without a block, so each delta moves to the first block day on or after it.
 Outputs are first summed by creation and spend day, so only pairs of days are
-spread over the bands, whatever the number of outputs.
+spread over the bands, whatever the number of outputs. These sums are
+checkpointed, as several steps read them and none should read the outputs again.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def holder_age_supply(lifecycle: DataFrame, calendar: DataFrame) -> DataFrame:
         F.col("spent_day").isNull() | (F.col("spent_day") > F.col("created_day"))
     ).groupBy("created_day", "spent_day").agg(
         F.count(F.lit(1)).alias("outputs"), F.sum(F.col("value_btc").cast(D.COIN_SUM)).cast(D.COIN_SUM).alias("value")
-    )
+    ).checkpoint()
     start = F.date_add("created_day", F.col("min_age_days"))
     band_end = F.when(F.col("max_age_days").isNotNull(), F.date_add("created_day", F.col("max_age_days")))
     end = F.least(band_end, F.col("spent_day"))
