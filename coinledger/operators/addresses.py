@@ -60,19 +60,16 @@ def _calendar_index(calendar: DataFrame) -> DataFrame:
     return calendar.select("day", (F.row_number().over(Window.orderBy("day")) - 1).alias("idx"))
 
 
-def holding_deltas(lifecycle: DataFrame, value: Column) -> DataFrame:
+def holding_deltas(lifecycle: DataFrame, value: Column, *keep: str) -> DataFrame:
     """Per-output signed deltas of holdings: enter on creation, leave on spend.
 
     An output spent on or before its creation day enters and leaves on its
-    creation day, so it is never held.
+    creation day, so it is never held. ``keep`` names further columns of the outputs.
     """
-    enter = lifecycle.select("address", F.col("created_day").alias("day"), F.lit(1).alias("n"),
-                             value.alias("v"))
-    leave = lifecycle.where(F.col("spent_day").isNotNull()).select(
-        "address", F.greatest("spent_day", "created_day").alias("day"), F.lit(-1).alias("n"),
-        (-value).alias("v"),
-    )
-    return enter.unionByName(leave)
+    enter = F.struct(F.col("created_day").alias("day"), F.lit(1).alias("n"), value.alias("v"))
+    leave = F.struct(F.greatest("spent_day", "created_day").alias("day"), F.lit(-1).alias("n"), (-value).alias("v"))
+    changes = F.when(F.col("spent_day").isNull(), F.array(enter)).otherwise(F.array(enter, leave))
+    return lifecycle.select("address", *keep, F.inline(changes))
 
 
 def held_by_group(deltas: DataFrame, group: str, calendar: DataFrame) -> DataFrame:

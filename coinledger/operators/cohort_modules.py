@@ -43,13 +43,14 @@ def miner_holdings(ledger: Ledger) -> DataFrame:
 
     Outputs without an address belong to the others.
     """
-    coinbases = ledger.transactions.where("is_coinbase").select("txid")
-    paid = ledger.outputs.where(F.col("address").isNotNull()).join(coinbases, "txid", "left_semi")
-    miners = paid.select("address").distinct().withColumn("miner", F.lit(True))
-    # one row for each address and day before the join, so a busy address is small by then
-    deltas = holding_deltas(ledger.lifecycle, F.col("value_btc")).groupBy("address", "day").agg(F.sum("v").alias("v"))
-    is_miner = F.coalesce("miner", F.lit(False))
-    daily = deltas.join(miners, "address", "left").groupBy("day").agg(
+    # a block has one coinbase, so their list is small
+    coinbases = F.broadcast(ledger.transactions.where("is_coinbase").select("txid", F.lit(True).alias("mined")))
+    outputs = ledger.lifecycle.join(coinbases, "txid", "left")
+    # one row for each address and day comes first, so a busy address is small by then
+    deltas = holding_deltas(outputs, F.col("value_btc"), "mined").groupBy("address", "day").agg(F.sum("v").alias("v"), F.max("mined").alias("mined"))
+    ever = F.max("mined").over(Window.partitionBy("address"))
+    is_miner = F.col("address").isNotNull() & F.coalesce("miner", F.lit(False))
+    daily = deltas.withColumn("miner", ever).groupBy("day").agg(
         F.sum(F.when(is_miner, F.col("v"))).alias("miner"), F.sum(F.when(~is_miner, F.col("v"))).alias("other")
     )
     so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row a day
