@@ -65,6 +65,11 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[list, pa.Array]]:
         at = end
 
 
+def _strings(array: pa.Array) -> list[str]:
+    """The values as Python strings; many times faster than ``to_pylist``."""
+    return array.to_numpy(zero_copy_only=False).tolist()
+
+
 class Encoder:
     """Encode texts with a tokenizer given as JSON.
 
@@ -97,14 +102,14 @@ class Encoder:
         later = np.ones(len(places), bool)
         later[firsts] = False
         uncut = np.bincount(text_of[later & odd[places]], minlength=len(texts)) > 0
-        opening = words.take(pa.array(places[firsts])).to_pylist()
+        opening = _strings(words.take(pa.array(places[firsts])))
         encoded = {}
-        for i, text in enumerate(texts.to_pylist()):
+        for i, text in enumerate(_strings(texts)):
             if self.whole.search(text):
                 encoded[i], opening[i], uncut[i] = self.tokenizer.encode(text, add_special_tokens=False).ids, "", True
             elif uncut[i]:
                 opening[i] = text
-        pieces = _PIECES.findall(" ".join(["", *words.filter(pa.array(~odd)).to_pylist()]))
+        pieces = _PIECES.findall(" ".join(["", *_strings(words.filter(pa.array(~odd)))]))
         in_words = len(pieces)
         per_unit = np.zeros(len(words) + len(texts), np.int64)
         for i, text in enumerate(opening, len(words)):
@@ -134,7 +139,7 @@ class Encoder:
     def _pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in a row, and how many each piece has."""
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = _strings(coded.dictionary)
         known = self.known
         new = [p for p in distinct if p not in known]
         if len(known) + len(new) > CACHE_PIECES:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from coinledger.llm.token_files import encoder, open_token_file, sequence, write_token_files
+from coinledger.llm.token_files import _strings, encoder, open_token_file, sequence, write_token_files
 
 PARTS = [" ", "  ", "\n", "\r\n", "\t", "a", "Bc", "é", "1", "23", ".", "'s", "'ll", "!!", " ", "　"]
 PARTS += ["<|endoftext|>", "<|", "漢字", "😀", "\x1c", "\x00", "word", "_", "́", "Ġ"]
@@ -26,6 +27,15 @@ def test_ids_equal_those_of_the_whole_text():
             assert own.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_words_leave_arrow_quickly():
+    words = pa.array([*PARTS, *map(str, range(200_000))])
+    start = time.process_time()
+    found = _strings(words)
+    middle = time.process_time()
+    assert found == words.to_pylist()
+    assert middle - start < (time.process_time() - middle) / 2
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizers")
 def test_sequences_of_a_mapped_file(spark, tmp_path):
     path = Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"
