@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coinledger.llm.memory import released
 from coinledger.llm.text_hash import blocks
 
 
@@ -63,7 +64,7 @@ def with_score(docs: DataFrame, name: str, score: Callable[[object], np.ndarray]
     schema = T.StructType([*kept.schema.fields, T.StructField(name, T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             parts = [score(block) for block in blocks(batch.column("text"))]
             scores = pa.array(np.concatenate([*parts, np.zeros(0)]), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, name])

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coinledger.llm.memory import released
 from coinledger.operators.clusters import connected_components
 from coinledger.operators.hot_keys import hot_limit, join_counted
 
@@ -66,7 +67,7 @@ def with_fingerprint(docs: DataFrame, name: str = "fingerprint", shingle_words:
     """``doc_id`` and the fingerprint of each document's whole text, one row for each row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             prints = [fingerprint(t.as_py(), shingle_words) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints, pa.int64())], [batch.schema.names[0], name])
 

@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from coinledger.llm.memory import released
+
 SEQUENCE_LENGTH = 2048
 FILE_TOKENS = 1 << 22
 BLOCK_BYTES = 2 << 20
@@ -215,7 +217,7 @@ def write_token_files(
         encode = encoder(definition.value, dtype)
         ids, tokens, held = [], [], 0
         for batch in batches:
-            for doc_ids, texts in _blocks(batch):
+            for doc_ids, texts in released(_blocks(batch)):
                 found, lengths = encode(texts)
                 ends = np.cumsum(lengths)
                 closed = np.split(np.insert(found, ends, end_id), ends + np.arange(1, len(ends) + 1))
@@ -258,7 +260,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for name, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 data = pa.ipc.open_file(pa.py_buffer(content.as_buffer())).get_batch(0)
                 tokens = data.column("tokens").flatten().to_numpy()
