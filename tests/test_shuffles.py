@@ -1,11 +1,15 @@
 """Large tables are read and shuffled no more often than a result needs."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from coinledger.operators import clusters as CL
-from coinledger.plans.ledger import ledger_from
+from coinledger.plans import jobs as J
+from coinledger.plans.ledger import Feed, ledger_from
 from coinledger.plans.store import LedgerStore
-from coinledger.plans.workspace import new_run_dir
+from coinledger.plans.workspace import new_run_dir, shared_dir
 
 
 def _plan(df):
@@ -40,3 +44,18 @@ def test_clusters_read_the_outputs_once(spark):
     found = CL.address_clusters(lifecycle.mapInArrow(counted, lifecycle.schema)).collect()
     assert sorted(tuple(r) for r in found) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)]
     assert reads.value == len(rows)
+
+
+def test_ingest_writes_outputs_and_inputs_once(spark, data_dir):
+    feed, store = Feed.read(spark, f"{data_dir}/odd"), LedgerStore(spark, new_run_dir(spark, "once"))
+    J.load_prices(store, spark.read.parquet(f"{data_dir}/odd/price_loads.parquet"))
+    shared = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(shared.rglob("*.parquet"))
+    J.ingest(store, feed, resume=False)
+    copies = [p for p in set(shared.rglob("*.parquet")) - before if "/once-" not in str(p) and "cost_basis_usd" in pq.read_schema(p).names]
+    assert not copies
+    # inputs that spend nothing lie beside the table and are no part of it
+    aside = [p for p in Path(store.root.removeprefix("file:")).glob("tx_inputs/batch=*-aside/*.parquet")]
+    assert aside and store.read("ledger_quarantine").where("reason = 'unknown_spend'").count() > 0
+    spends = store.read("tx_inputs")
+    assert spends.count() == ledger_from(spark, f"{data_dir}/odd").spends.count() == spends.select("spent_txid", "spent_vout").distinct().count()
