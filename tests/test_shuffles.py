@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coinledger.operators import clusters as CL
 from coinledger.plans import jobs as J
+from coinledger.plans import ledger as LG
 from coinledger.plans.ledger import Feed, ledger_from
 from coinledger.plans.store import LedgerStore
 from coinledger.plans.workspace import new_run_dir, shared_dir
@@ -59,3 +60,21 @@ def test_ingest_writes_outputs_and_inputs_once(spark, data_dir):
     assert aside and store.read("ledger_quarantine").where("reason = 'unknown_spend'").count() > 0
     spends = store.read("tx_inputs")
     assert spends.count() == ledger_from(spark, f"{data_dir}/odd").spends.count() == spends.select("spent_txid", "spent_vout").distinct().count()
+
+
+def test_a_large_batch_on_a_stored_ledger_reads_its_rows_once(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(LG, "BROADCAST_OUTPOINTS_MAX_ROWS", 0)
+    feed, store = Feed.read(spark, f"{data_dir}/odd"), LedgerStore(spark, new_run_dir(spark, "stored"))
+    J.load_prices(store, spark.read.parquet(f"{data_dir}/odd/price_loads.parquet"))
+    heights = sorted(r["height"] for r in feed.accepted.collect())
+    J.ingest(store, feed, end=heights[len(heights) // 2])
+    build = LG.LedgerBuild(feed.between(heights[len(heights) // 2] + 1, None), J.price_history(store), stored=J.stored_ledger(store))
+    plan = _plan(build.judged_inputs)
+    assert plan.count("Generate posexplode(vout") == 1
+    assert plan.count("Generate posexplode(vin") == 1
+    J.ingest(store, feed)
+    whole = ledger_from(spark, f"{data_dir}/odd")
+    for stored, expected in ((store.read("tx_outputs"), whole.outputs), (store.read("tx_inputs"), whole.spends)):
+        rows = expected.select(*stored.columns)
+        assert stored.count() == rows.count() > 0
+        assert stored.exceptAll(rows).isEmpty()
