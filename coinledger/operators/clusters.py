@@ -21,6 +21,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinledger.functions import ids
 from coinledger.operators.hot_keys import hot_limit, join_counted
 
 
@@ -31,7 +32,7 @@ def spent_together(lifecycle: DataFrame) -> DataFrame:
     of a transaction arrive in one row, so their addresses fit in one as well; unspent outputs are grouped by address.
     """
     unspent = F.when(F.col("spent_by_txid").isNull(), F.col("address"))
-    groups = lifecycle.where(F.col("address").isNotNull()).groupBy("spent_by_txid", unspent.alias("unspent")).agg(F.collect_set("address").alias("members"))
+    groups = lifecycle.where(F.col("address").isNotNull()).groupBy(ids.packed(F.col("spent_by_txid")), unspent.alias("unspent")).agg(F.collect_set("address").alias("members"))
     smallest = groups.select(F.explode("members").alias("address"), F.array_min("members").alias("smallest"))
     return smallest.select("address", F.when(F.col("address") != F.col("smallest"), F.col("smallest")).alias("smallest")).distinct()
 
