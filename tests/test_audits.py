@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from coinledger.functions import ids
 from coinledger.operators import audits as AU
 from coinledger.plans.ledger import Feed, LedgerBuild
 from coinledger.sources import prices as PR
@@ -66,3 +67,13 @@ def test_each_unique_key_reports_repeats(tables):
 def test_each_reference_reports_a_missing_parent(tables, parent):
     found = {(r.table_name, r.constraint_name) for r in AU.key_constraints(tables | {parent: tables[parent].limit(0)}).collect()}
     assert found == {(child, f"references:{parent}({key})") for child, key in REFERENCES[parent]}
+
+
+def test_packed_ids_give_the_same_violations(tables):
+    twice = {name: table.union(table) for name, table in tables.items()} | {"blocks": tables["blocks"].limit(0)}
+    packed = {name: ids.pack(table, *[c for c in table.columns if c.endswith("txid")]) for name, table in twice.items()}
+    found, expected = ({tuple(r) for r in AU.key_constraints(t).collect()} for t in (packed, twice))
+    assert found == expected and len(found) > 10
+    broken = twice["tx_inputs"].withColumn("vin", F.lit(-1))
+    rows = [{tuple(r) for r in AU.row_violations(t, "tx_inputs").collect()} for t in (broken, ids.pack(broken, "spending_txid", "spent_txid"))]
+    assert rows[0] == rows[1] and rows[0]
