@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from coinledger.operators import clusters as CL
+from coinledger.operators import outpoints as OP
 from coinledger.plans import jobs as J
 from coinledger.plans import ledger as LG
 from coinledger.plans.ledger import Feed, ledger_from
@@ -17,6 +18,25 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def _shuffled_ids(df):
+    """Types of the transaction ids that a plan deals out by key."""
+    nodes, types = [df._jdf.queryExecution().optimizedPlan()], []
+    for node in nodes:
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName().startswith("Repartition"):
+            columns = [node.output().apply(i) for i in range(node.output().size())]
+            types += [c.dataType().simpleString() for c in columns if c.name().endswith("txid")]
+    return types
+
+
+def test_outputs_and_inputs_are_shuffled_with_packed_ids(spark, data_dir):
+    build = ledger_from(spark, f"{data_dir}/sf0.001")
+    for rows in (build.lifecycle, OP.settle(OP.new_rows(build.block_txs), build.prices)):
+        types = _shuffled_ids(rows)
+        assert types and set(types) == {"binary"}
+        assert {kind for name, kind in rows.dtypes if name.endswith("txid")} == {"string"}
+
+
 def test_spent_state_takes_one_pass_over_the_outputs(spark, data_dir):
     plan = _plan(ledger_from(spark, f"{data_dir}/sf0.001").lifecycle)
     assert plan.count("Generate posexplode(vout") == 1
