chain_repair: read the feed, the new rows and node documents less often

Symptom: A repair with its first ingest read 2,407,813 rows for 338 days of metrics, and read the same transactions, outputs and spends again for each table it wrote.
Evidence: The daily flows were computed once for the ledger and once for the metrics, each time with two passes over the spends; a large batch built its transactions twice to compare them with stored ones; every pass over the transactions decoded all the node's documents again.
Fix: Flows are computed once per batch with one pass over the spends, a large batch is compared with the stored transactions in one join, and only the documents that a repair takes are decoded for their transactions, once. What is known of the fetches is handed on to the ingest. Keys are broadcast for small batches only, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3709 -> 2406 s, shuffle 6.14 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 16.21 -> 10.87 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 1124 -> 1124 MB; at 6 GB of input CPU 19330 -> 13414 s, shuffle 39.97 -> 34.85 GB, spill 0.00 -> 0.00 GB, read 97.69 -> 65.46 GB, longest task 50 -> 53 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 3677 -> 3026 s, shuffle 6.14 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 16.24 -> 10.89 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 1124 -> 1124 MB.

@@ -81,21 +81,18 @@ def daily_flows(outputs: DataFrame, spends: DataFrame, by_block: bool = False) -
     created = outputs.select(
         *block, *_flows(F.col("created_day"), supply_delta=F.col("value_btc"), realized_delta=basis)
     )
-    spent = spends.select(
-        *block,
-        *_flows(
-            F.col("spent_day"),
-            supply_delta=-F.col("value_btc"),
-            spent_btc=F.col("value_btc"),
-            spent_basis=basis,
-            cdd=F.col("value_btc") * age,
-        )
-    )
-    retired = spends.select(
-        *block, *_flows(F.greatest("spent_day", "created_day"), realized_delta=-basis)
+    at_spend = _flows(
+        F.col("spent_day"),
+        supply_delta=-F.col("value_btc"),
+        spent_btc=F.col("value_btc"),
+        spent_basis=basis,
+        cdd=F.col("value_btc") * age,
     )
+    retired = _flows(F.greatest("spent_day", "created_day"), realized_delta=-basis)
+    # both rows of a spend come from one pass over the spends
+    spent = spends.select(*block, F.inline(F.array(F.struct(*at_spend), F.struct(*retired))))
     keys = ["block_height", "day"] if by_block else ["day"]
-    return sum_flows(created.unionByName(spent).unionByName(retired), keys)
+    return sum_flows(created.unionByName(spent), keys)
 
 
 def sum_flows(flows: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -31,9 +31,9 @@ from coinledger.operators import marks as MK
 from coinledger.operators import metrics as M
 from coinledger.operators import payments as PY
 from coinledger.operators import spends as SP
-from coinledger.plans.ledger import Feed, LedgerBuild, StoredLedger
+from coinledger.plans.ledger import BROADCAST_BLOCKS_MAX_ROWS, Feed, LedgerBuild, StoredLedger
 from coinledger.plans.store import LedgerStore
-from coinledger.plans.workspace import shared_dir
+from coinledger.plans.workspace import shared_dir, written_once
 from coinledger.sources import node
 from coinledger.sources import prices as PR
 
@@ -165,6 +165,7 @@ def ingest(
         "daily_flows": M.daily_flows(build.outputs, build.spends, by_block=True),
     }
     if with_metrics:
+        frames["daily_flows"] = frames["daily_flows"].checkpoint()  # written, and summed up for the metrics
         frames["daily_metrics"], last_day = _metrics_after(store, run, build, frames["daily_flows"], stored, lo if supersede else None)
         frames["parser_state"] = _marks_after(store, run, height=last, day=last_day, aggregated_height=last, move_day=True)
     elif move_mark:
@@ -251,8 +252,7 @@ def repair(store: LedgerStore, feed: Feed, node_blocks: DataFrame, run: str = "m
     replaced height with both hashes; no rows, and nothing written, when the chain already agrees.
     """
     shared_dir(store.spark)
-    headers, txs = node.held_blocks(node_blocks)
-    headers = headers.checkpoint()
+    headers = node.held_blocks(node_blocks)[0].checkpoint()
     known = known_blocks(store).checkpoint()
     changes = (
         headers.select("height", F.col("block_hash").alias("node_hash"))
@@ -265,16 +265,22 @@ def repair(store: LedgerStore, feed: Feed, node_blocks: DataFrame, run: str = "m
     if lowest is None:
         return changes
     above = feed.between(lowest, None)
+    fetches = above.fetches.checkpoint()
     kept = known.where(F.col("height") >= F.lit(lowest)).join(changes, "height", "left_anti")
-    landed = FX.accepted_blocks(above.fetches.join(kept, ["height", "block_hash"], "left_semi")).select("height", "fetch_id").checkpoint()
+    landed = FX.accepted_blocks(fetches.join(kept, ["height", "block_hash"], "left_semi")).select("height", "fetch_id").checkpoint()
     # what did not come from the feed came from the node in an earlier repair
     others = kept.join(landed, "height", "left_anti").join(headers, ["height", "block_hash"], "left_anti").first()
     if others is not None:
         raise RepairError(f"no source for block {others['block_hash']} at height {others['height']}")
-    chosen = above.headers.join(landed, ["height", "fetch_id"], "left_semi").unionByName(
-        headers.where(F.col("height") >= F.lit(lowest)).join(landed, "height", "left_anti")
-    )
-    ingest(store, Feed(chosen, above.txs.unionByName(txs)), run, start=lowest, resume=False, supersede=True, with_metrics=True,
+    taken = headers.where(F.col("height") >= F.lit(lowest)).join(landed, "height", "left_anti").checkpoint()
+    # an ingest reads its transactions several times; only the documents it takes are decoded, once
+    heights = taken.select("height")
+    if taken.count() <= BROADCAST_BLOCKS_MAX_ROWS:
+        heights = F.broadcast(heights)
+    txs = written_once(node.held_blocks(node_blocks.join(heights, "height", "left_semi"))[1], "node-transactions")
+    chosen = above.headers.join(landed, ["height", "fetch_id"], "left_semi").unionByName(taken)
+    described = fetches.join(landed, ["height", "fetch_id"], "left_semi").unionByName(FX.block_feed_read(taken, txs))
+    ingest(store, Feed(chosen, above.txs.unionByName(txs), described), run, start=lowest, resume=False, supersede=True, with_metrics=True,
            also={"chain_changes": changes})
     return changes
 

@@ -37,11 +37,15 @@ BROADCAST_OUTPOINTS_MAX_ROWS = 200_000
 
 
 class Feed:
-    """The landed block feed: raw headers and transaction rows with declared schemas."""
+    """The landed block feed: raw headers and transaction rows with declared schemas.
 
-    def __init__(self, headers: DataFrame, txs: DataFrame):
+    ``described`` has the rows of :attr:`fetches` when they are known already, so the feed is not read again for them.
+    """
+
+    def __init__(self, headers: DataFrame, txs: DataFrame, described: DataFrame | None = None):
         self.headers = FD.conform(headers, schemas.BLOCK_HEADERS, "block_headers")
         self.txs = FD.conform(txs, schemas.BLOCK_TXS, "block_txs")
+        self.described = described
 
     @classmethod
     def read(cls, spark: SparkSession, directory: str) -> "Feed":
@@ -55,16 +59,16 @@ class Feed:
         the range reaches both Parquet scans as a pushed filter: an incremental
         run skips the row groups of heights it does not take.
         """
-        headers, txs = self.headers, self.txs
+        parts = [self.headers, self.txs] + ([] if self.described is None else [self.described])
         if start is not None:
-            headers, txs = (rows.where(F.col("height") >= F.lit(start)) for rows in (headers, txs))
+            parts = [rows.where(F.col("height") >= F.lit(start)) for rows in parts]
         if end is not None:
-            headers, txs = (rows.where(F.col("height") <= F.lit(end)) for rows in (headers, txs))
-        return self if start is None and end is None else Feed(headers, txs)
+            parts = [rows.where(F.col("height") <= F.lit(end)) for rows in parts]
+        return self if start is None and end is None else Feed(*parts)
 
     @cached_property
     def fetches(self) -> DataFrame:
-        return FX.block_feed_read(self.headers, self.txs)
+        return FX.block_feed_read(self.headers, self.txs) if self.described is None else self.described
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -82,14 +86,16 @@ class StoredLedger:
     unpriced: DataFrame | None = None
 
 
-def _not_stored(new: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+def _not_stored(new: DataFrame, stored: DataFrame, keys: list[str], is_small: bool) -> DataFrame:
     """Rows of ``new`` whose key is not stored yet.
 
-    The stored keys are first cut down to those of ``new``. When a batch is
-    small its keys are broadcast, and the whole stored table is read but not shuffled.
+    The keys of a small batch are broadcast, so the stored table is read but not shuffled.
     """
-    met = stored.select(*keys).join(new.select(*keys), keys, "left_semi")
-    return new.join(met, keys, "left_anti")
+    stored = stored.select(*keys)
+    if is_small:
+        new = new.checkpoint()
+        stored = F.broadcast(stored.join(F.broadcast(new.select(*keys)), keys, "left_semi"))
+    return new.join(stored, keys, "left_anti")
 
 
 QUARANTINE_ORDER = ("missing_price", "malformed", "unknown_spend", "double_spend")
@@ -139,6 +145,10 @@ class LedgerBuild:
             blocks = blocks.join(self.stored.unpriced.select("height", "block_hash"), ["height", "block_hash"], "left_anti")
         return blocks
 
+    @cached_property
+    def has_stored(self) -> bool:
+        return self.stored is not None and not self.stored.blocks.isEmpty()
+
     # ------------------------------------------------------ transactions
 
     @cached_property
@@ -150,6 +160,18 @@ class LedgerBuild:
     def block_txs(self) -> DataFrame:
         return FL.block_transactions(self.feed.txs, self.blocks, self.broadcast_blocks)
 
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the inputs and outputs are few enough to broadcast their keys to a stored ledger.
+
+        A valid transaction has at least one input, so they are counted only when there are few transactions.
+        """
+        listed = self.feed.fetches.join(self.blocks, "fetch_id", "left_semi").agg(F.sum("n_tx").alias("n")).first()["n"]
+        if (listed or 0) > BROADCAST_OUTPOINTS_MAX_ROWS:
+            return False
+        n = self.block_txs.agg(F.sum(F.coalesce(F.size("vin"), F.lit(0)) + F.coalesce(F.size("vout"), F.lit(0))).alias("n")).first()["n"]
+        return (n or 0) <= BROADCAST_OUTPOINTS_MAX_ROWS
+
     @cached_property
     def malformed(self) -> DataFrame:
         return FL.malformed_transactions(self.block_txs)
@@ -157,8 +179,8 @@ class LedgerBuild:
     @cached_property
     def transactions(self) -> DataFrame:
         txs = FL.ledger_transactions(self.block_txs)
-        if self.stored is not None:
-            txs = _not_stored(txs, self.stored.transactions, ["txid"])
+        if self.has_stored:
+            txs = _not_stored(txs, self.stored.transactions, ["txid"], self.is_small)
         return txs
 
     @cached_property
@@ -173,10 +195,10 @@ class LedgerBuild:
     def settled(self) -> DataFrame:
         """The outputs and judged inputs that this build adds to a stored ledger, from one shuffle of both."""
         rows, stored = OP.new_rows(self.block_txs), self.stored
-        if not stored.blocks.isEmpty():
+        if self.has_stored:
             older = OP.stored_rows(stored.outputs, stored.spends)
-            n = self.block_txs.agg(F.sum(F.coalesce(F.size("vin"), F.lit(0)) + F.coalesce(F.size("vout"), F.lit(0))).alias("n")).first()["n"]
-            if (n or 0) <= BROADCAST_OUTPOINTS_MAX_ROWS:
+            if self.is_small:
+                rows = rows.checkpoint()
                 older = older.join(F.broadcast(rows.select(*OP.OUTPOINT).distinct()), OP.OUTPOINT, "left_semi")
             rows = rows.unionByName(older)
         return OP.settle(rows, self.prices)

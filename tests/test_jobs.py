@@ -299,6 +299,19 @@ def test_repair_follows_the_node(spark):
     assert [tuple(r) for r in J.repair(store, feed, newer).collect()] == [(3, "n3", "m3")]
 
 
+def test_repair_decodes_documents_only_to_compare_and_to_take_them(spark):
+    store, feed, node_blocks = _repaired(spark)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    J.repair(store, feed, node_blocks.mapInArrow(counted, node_blocks.schema))
+    assert reads.value == 2 * node_blocks.count()
+
+
 def test_failed_repair_changes_nothing(spark, monkeypatch):
     store, feed, node_blocks = _repaired(spark)
     before = {name: sorted(map(str, store.read(name).collect())) for name in ("blocks", "tx_outputs", "tx_inputs", "ledger_quarantine", "daily_metrics")}
