@@ -88,7 +88,9 @@ class BlockSync:
             J.aggregate(store, run=self.run)
         else:
             supersede = stored_top is not None and lowest <= stored_top
-            J.ingest(store, feed, run=self.run, start=lowest, resume=False, supersede=supersede, with_metrics=True)
+            # above the stored tip there are no other fetches than those just described
+            taken = feed if supersede else Feed(feed.headers, feed.txs, fetches)
+            J.ingest(store, taken, run=self.run, start=lowest, resume=False, supersede=supersede, with_metrics=True)
         store.write_batch({OPEN: open_heights}, kind=kind)
 
     def _fetches_of(self, feed: Feed, heights: DataFrame) -> DataFrame:

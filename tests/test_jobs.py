@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinledger import schemas
+from coinledger.operators import fetches as FX
 from coinledger.plans import jobs as J
 from coinledger.plans import queries as Q
 from coinledger.plans.ledger import Feed, LedgerBuild, ledger_from
@@ -252,6 +253,20 @@ def test_alerts_follow_the_chain(spark, monkeypatch):
     assert store.commits().where("kind = 'transfers'").count() == 2
 
 
+def test_blocks_above_the_tip_are_described_once(spark, tmp_path, monkeypatch):
+    headers, txs, loads = two_block_chain().frames(spark)
+    store = _store(spark)
+    J.load_prices(store, loads)
+    txs.write.parquet(f"{tmp_path}/txs")
+    described, read = [], FX.block_feed_read
+    monkeypatch.setattr(FX, "block_feed_read", lambda *feed: described.append(1) or read(*feed))
+    sync = BlockSync(store, f"{tmp_path}/txs")
+    for epoch in (0, 1):
+        sync(headers.where(F.col("height") == epoch), epoch)
+    assert len(described) == 2
+    assert {r.day: r.circulating_supply_btc for r in store.read("daily_metrics").collect()} == {_day(0): 50, _day(1): Decimal("49.5")}
+
+
 def _document(block_hash, time, txs):
     """A made-up block as JSON text; amounts are bare numbers."""
     def plain(value):
