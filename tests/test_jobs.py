@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coinledger import schemas
 from coinledger.operators import fetches as FX
+from coinledger.operators import payments as PY
 from coinledger.plans import jobs as J
 from coinledger.plans import queries as Q
 from coinledger.plans.ledger import Feed, LedgerBuild, ledger_from
@@ -267,6 +268,23 @@ def test_blocks_above_the_tip_are_described_once(spark, tmp_path, monkeypatch):
     assert {r.day: r.circulating_supply_btc for r in store.read("daily_metrics").collect()} == {_day(0): 50, _day(1): Decimal("49.5")}
 
 
+def test_alerts_read_no_older_rows_without_repeated_transactions(spark, monkeypatch):
+    headers, txs, loads = two_block_chain().frames(spark)
+    feed, store = Feed(headers, txs), _store(spark)
+    J.load_prices(store, loads)
+    cohorts = spark.createDataFrame([], "address string, cohort string")
+    judged, find = [], PY.large_transfers
+    monkeypatch.setattr(PY, "large_transfers", lambda *tables: judged.append(tables[1]) or find(*tables))
+    for end in (0, 1):
+        J.ingest(store, feed, end=end)
+        J.update_transfers(store, cohorts, Decimal(1))
+    assert [r.txid for r in store.read("large_transfers").collect()] == ["spend"]
+    assert [r.txid for r in judged[-1].collect()] == ["spend"]
+    ran = judged[-1]._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [line for line in ran.splitlines() if "FileScan" in line and "tx_outputs" in line]
+    assert len(scans) == 1 and "GreaterThanOrEqual(block_height,1)" in scans[0]
+
+
 def _document(block_hash, time, txs):
     """A made-up block as JSON text; amounts are bare numbers."""
     def plain(value):
